@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lexispark.functions.text import match_key
-from lexispark.operators.sizing import fits_broadcast
-from lexispark.sources.tables import Lexicon
+from lexispark.operators.sizing import fits_broadcast, max_broadcast_bytes
+from lexispark.sources.tables import Lexicon, entry_bytes
 
 RULES = ("all", "first")
 
@@ -52,19 +52,13 @@ def keyed_entries(lexicon: Lexicon) -> DataFrame:
     return lexicon.entries.where(F.col("term").isNotNull()).withColumn("key", match_key("term"))
 
 
-def _entry_bytes() -> Column:
-    # Rough in-memory size of one entry on the build side of a join.
-    return (
-        F.octet_length("term") * 2
-        + F.octet_length("label")
-        + F.coalesce(F.octet_length("lexicon"), F.lit(0))
-        + F.lit(64)
-    )
-
-
 def lexicon_fits_broadcast(lexicon: Lexicon) -> bool:
-    """Whether the word lists are small enough to be broadcast to every task."""
-    return fits_broadcast(lexicon.entries, _entry_bytes())
+    """Whether the word lists are small enough to be broadcast to every task.
+
+    Uses the size estimate made when the lists were loaded, or measures the entries."""
+    if lexicon.estimated_bytes is not None:
+        return lexicon.estimated_bytes <= max_broadcast_bytes(lexicon.entries)
+    return fits_broadcast(lexicon.entries, entry_bytes("term"))
 
 
 def _hit(rule: str, lexicon: Column, label: Column, priority: Column, w: Column) -> Column:
@@ -77,10 +71,6 @@ def _hit(rule: str, lexicon: Column, label: Column, priority: Column, w: Column)
     )
 
 
-def _label_priorities(lexicon: Lexicon) -> DataFrame:
-    return lexicon.entries.select("lexicon", "label", "priority").distinct()
-
-
 def miss_hits(lexicon: Lexicon, rules: Sequence[str]) -> Column:
     """What a token that matches no entry at all contributes: under first-match a 0 for
     the fallback label of every lexicon; under all-match nothing."""
@@ -108,50 +98,53 @@ def first_match_winners(lexicon: Lexicon) -> DataFrame:
     )
 
 
+def _in_lexicon(name: str):
+    def predicate(entry: Column) -> Column:
+        return entry["lexicon"] == F.lit(name)
+
+    return predicate
+
+
 def build_dictionary(lexicon: Lexicon, rules: Sequence[str] = RULES) -> DataFrame:
     """One row per match key of any list: ``key`` and ``hits``, the array of what a token
     with that key contributes, per rule and lexicon (label and weight ``w``).
 
-    Under first-match every key carries one element per lexicon: its winning label with
-    weight 1, or the lexicon's fallback with weight 0 where no entry of that lexicon
-    matches. Under all-match it carries one element per matching label, weighted by the
-    number of matching entries.
+    Under all-match a key carries one element of weight 1 per matching entry, so an
+    entry listed twice counts twice. Under first-match it carries one element per
+    lexicon: the matching label of lowest priority with weight 1, or the lexicon's
+    fallback with weight 0 where no entry of that lexicon matches. The entries are
+    grouped by key once; the rest is array arithmetic on that small table.
     """
     rules = _check_rules(rules)
-    keyed = keyed_entries(lexicon)
+    grouped = (
+        keyed_entries(lexicon)
+        .groupBy("key")
+        .agg(F.collect_list(F.struct("priority", "label", "lexicon")).alias("entries"))
+    )
     parts = []
     if "all" in rules:
         parts.append(
-            keyed.groupBy("lexicon", "key", "label", "priority")
-            .agg(F.count(F.lit(1)).alias("w"))
-            .select("key", _hit("all", F.col("lexicon"), F.col("label"), F.col("priority"), F.col("w")).alias("hit"))
+            F.transform(
+                "entries", lambda e: _hit("all", e["lexicon"], e["label"], e["priority"], F.lit(1))
+            )
         )
     if "first" in rules:
-        winners = first_match_winners(lexicon).select(
-            "lexicon", "key", F.col("label").alias("winner"), F.col("priority").alias("winner_priority")
-        )
-        per_lexicon = (
-            keyed.select("key")
-            .distinct()
-            .select("key", F.explode(miss_hits(lexicon, ("first",))).alias("miss"))
-            .select("key", F.col("miss.lexicon").alias("lexicon"), F.col("miss.label").alias("fallback"))
-        )
-        parts.append(
-            per_lexicon.join(winners, ["key", "lexicon"], "left").select(
-                "key",
+        per_lexicon = []
+        for name, fallback in lexicon.fallbacks:
+            # Structs compare field by field, so the minimum is the entry of lowest priority.
+            best = F.array_min(F.filter("entries", _in_lexicon(name)))
+            per_lexicon.append(
                 _hit(
                     "first",
-                    F.col("lexicon"),
-                    F.coalesce("winner", "fallback"),
-                    F.col("winner_priority"),
-                    F.col("winner").isNotNull().cast("long"),
-                ).alias("hit"),
+                    F.lit(name),
+                    F.coalesce(best["label"], F.lit(fallback)),
+                    best["priority"],
+                    best.isNotNull().cast("long"),
+                )
             )
-        )
-    union = parts[0]
-    for part in parts[1:]:
-        union = union.unionByName(part)
-    return union.groupBy("key").agg(F.collect_list("hit").alias("hits"))
+        parts.append(F.array(*per_lexicon))
+    hits = parts[0] if len(parts) == 1 else F.concat(*parts)
+    return grouped.select("key", hits.cast(HITS_TYPE).alias("hits"))
 
 
 def tally(

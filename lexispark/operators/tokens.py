@@ -84,5 +84,5 @@ def token_keys(
     but does the string work once per line.
     """
     keep = _others(df, line_col, keep)
-    keys = split_tokens(match_key(clean_text(line_col)))
-    return df.select(*keep, F.explode(keys).alias(key_col))
+    folded = df.select(*keep, match_key(clean_text(line_col)).alias("_folded"))
+    return folded.select(*keep, F.explode(split_tokens("_folded")).alias(key_col))

@@ -5,11 +5,11 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-BYTE_ORDER_MARK = "﻿"
+BYTE_ORDER_MARK = "\ufeff"
 
 LEXICON_SCHEMA = T.StructType(
     [
@@ -39,11 +39,19 @@ class Lexicon:
 
     entries: DataFrame
     fallbacks: tuple[tuple[str, str], ...]
+    sizes: tuple[tuple[str, int], ...] = ()
 
     @property
     def names(self) -> tuple[str, ...]:
         return tuple(name for name, _ in self.fallbacks)
 
+    @property
+    def estimated_bytes(self) -> int | None:
+        """Estimated in-memory size of the entries, when known from loading them."""
+        if not self.sizes:
+            return None
+        return sum(size for _, size in self.sizes)
+
     def fallback(self, lexicon: str) -> str:
         return dict(self.fallbacks)[lexicon]
 
@@ -55,6 +63,7 @@ class Lexicon:
         return Lexicon(
             self.entries.where(F.col("lexicon").isin(list(names))),
             tuple(item for item in self.fallbacks if item[0] in names),
+            tuple(item for item in self.sizes if item[0] in names),
         )
 
 
@@ -81,21 +90,38 @@ def lexicon_from_tables(word_lists: DataFrame, word_list_lines: DataFrame) -> Le
         .otherwise(F.col("entry"))
         .alias("term"),
     )
-    return Lexicon(entries, lexicon_fallbacks(catalog))
+    fallbacks, sizes = _catalog_summary(catalog, lines)
+    return Lexicon(entries, fallbacks, sizes)
+
+
+def entry_bytes(term: str = "term") -> Column:
+    """Rough in-memory size of one list entry on the build side of a join."""
+    return F.coalesce(F.octet_length(term), F.lit(0)) * 2 + F.lit(96)
 
 
-def lexicon_fallbacks(catalog: DataFrame) -> tuple[tuple[str, str], ...]:
-    """(lexicon, fallback label) for each lexicon of a list catalog, by lexicon name.
+def _catalog_summary(catalog: DataFrame, lines: DataFrame):
+    """Per lexicon: its fallback label and the estimated size of its entries.
 
-    The catalog has one row per list file, so this small lookup is collected once.
+    One small job over the list catalog (one row per list file) and the list lines; the
+    result has one row per lexicon and is collected.
     """
+    sized = lines.join(F.broadcast(catalog), "list_file").select(
+        "lexicon",
+        F.lit(None).cast("string").alias("label"),
+        F.lit(None).cast("int").alias("priority"),
+        entry_bytes("entry").alias("bytes"),
+    )
+    labels = catalog.select("lexicon", "label", "priority", F.lit(0).cast("long").alias("bytes"))
     rows = (
-        catalog.groupBy("lexicon")
-        .agg(F.max_by("label", "priority").alias("fallback"))
-        .orderBy("lexicon")
+        labels.unionByName(sized)
+        .groupBy("lexicon")
+        .agg(F.max_by("label", "priority").alias("fallback"), F.sum("bytes").alias("bytes"))
         .collect()
     )
-    return tuple((r["lexicon"], r["fallback"]) for r in rows)
+    rows = sorted(rows, key=lambda r: r["lexicon"])
+    fallbacks = tuple((r["lexicon"], r["fallback"]) for r in rows)
+    sizes = tuple((r["lexicon"], int(r["bytes"])) for r in rows)
+    return fallbacks, sizes
 
 
 def lexicon_from_lists(
@@ -116,4 +142,9 @@ def lexicon_from_lists(
                 rows.append((lexicon, label, priority, entry_no, term))
         fallbacks.append((lexicon, labels[-1][0]))
     entries = spark.createDataFrame(rows, LEXICON_SCHEMA)
-    return Lexicon(entries, tuple(sorted(fallbacks)))
+    sizes = {}
+    for lexicon, _, _, _, term in rows:
+        sizes[lexicon] = sizes.get(lexicon, 0) + 2 * len((term or "").encode("utf-8")) + 96
+    return Lexicon(
+        entries, tuple(sorted(fallbacks)), tuple(sorted((name, sizes.get(name, 0)) for name, _ in fallbacks))
+    )
