@@ -158,7 +158,9 @@ def tally(
     """Label counts of token occurrences, per group, lexicon and match rule.
 
     ``keys`` has one row per token occurrence with its match key in ``key_col`` and the
-    grouping columns. Returns (group..., match_rule, lexicon, label, n). The counts add
+    grouping columns. Returns (group..., match_rule, lexicon, label, n, priority), where
+    ``priority`` is the label's priority (null for a fallback seen only through misses).
+    The counts add
     up over any split of the input: summing ``n`` of two tallies per key gives the tally
     of the union, zero rows included, so results can be re-grouped or merged
     incrementally.
@@ -183,7 +185,7 @@ def tally(
         F.col("h.match_rule").alias("match_rule"),
         F.col("h.lexicon").alias("lexicon"),
         F.col("h.label").alias("label"),
-    ).agg(F.sum(F.col("h.w") * F.col("_c")).alias("n"))
+    ).agg(F.sum(F.col("h.w") * F.col("_c")).alias("n"), F.min("h.priority").alias("priority"))
 
 
 def label_counts(
@@ -202,7 +204,9 @@ def label_counts(
 
 def regroup(raw: DataFrame, group_cols: Sequence[str]) -> DataFrame:
     """Sum a tally's counts over coarser groups; valid because tallies are additive."""
-    return raw.groupBy(*group_cols, "match_rule", "lexicon", "label").agg(F.sum("n").alias("n"))
+    return raw.groupBy(*group_cols, "match_rule", "lexicon", "label").agg(
+        F.sum("n").alias("n"), F.min("priority").alias("priority")
+    )
 
 
 def _single(lexicon: Lexicon) -> str:

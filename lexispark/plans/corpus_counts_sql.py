@@ -45,6 +45,28 @@ keyed_tokens AS (
 )"""
 
 
+def positioned_tokens_cte(source: str, cols: str) -> str:
+    """Like ``tokens_cte``, with ``pos``, the 1-based position of a token in its line."""
+    return f"""
+cleaned AS (
+  SELECT {cols}, translate(line, '",-./0123456789:;', '') AS c FROM {source}
+),
+token_lists AS (
+  SELECT {cols}, CASE WHEN c = '' OR rtrim(c, ' ') <> ''
+                      THEN string_split(rtrim(c, ' '), ' ') END AS arr
+  FROM cleaned
+),
+tokens AS (
+  SELECT {cols}, CAST(unnest(range(1, len(arr) + 1)) AS INTEGER) AS pos, unnest(arr) AS token
+  FROM token_lists
+),
+keyed_tokens AS (
+  SELECT *, translate(lower(replace(token, 'İ', 'i')),
+                      'µıſͅςϐϑϕϖϰϱϵᲀᲁᲂᲃᲄᲅᲆᲇᲈẛι', 'μisισβθφπκρεвдостътѣꙋṡι') AS key
+  FROM tokens
+)"""
+
+
 def all_match_sql(lexicon: str, source: str = "corpus_lines", group: str = "") -> str:
     g = f"{group}, " if group else ""
     return f"""WITH {LEXICON_CTE},{tokens_cte(source, group or "1 AS one")}
