@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import glob
 import math
 import os
@@ -27,10 +28,9 @@ def _norm(v):
         return tuple(sorted((k, _norm(x)) for k, x in v.items()))
     if hasattr(v, "asDict"):
         return tuple(_norm(x) for x in v)
-    if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None:
+    if isinstance(v, datetime.datetime):
+        # Spark returns naive local times, DuckDB aware ones; compare instants.
         return v.timestamp()
-    if hasattr(v, "timestamp") and hasattr(v, "hour"):
-        return v.timestamp() if v.tzinfo else v
     return v
 
 
