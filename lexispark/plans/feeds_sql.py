@@ -39,5 +39,8 @@ SELECT post_id, author_id, posted_at, CAST(sum(n) AS BIGINT) AS hits,
        list(label ORDER BY priority) AS labels
 FROM per_label GROUP BY post_id, author_id, posted_at"""
 
-# Kept for symmetry with the corpus analyses: all-match totals over the post feed.
+# All-match sentiment totals over the de-duplicated post feed.
 POST_SENTIMENT_ALL_MATCHES = all_match_sql("sentiment", lines_of(UNIQUE_POSTS, "post_id"))
+
+# The post feed with one row per post_id.
+UNIQUE_POST_ROWS = f"SELECT * FROM {UNIQUE_POSTS}"
