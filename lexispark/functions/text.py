@@ -22,14 +22,14 @@ FINAL_LINE_BREAK = r"(?:\r\n|\r|\n)\z"
 
 # Characters whose fold (lower case of the simple upper case, one character at a time)
 # differs from their plain lower case, and that fold, position by position:
-#   µ ı ſ ͅ ς ϐ ϑ ϕ ϖ ϰ ϱ ϵ ᲀ ᲁ ᲂ ᲃ ᲄ ᲅ ᲆ ᲇ ᲈ ẛ ι
-#   μ i s ι σ β θ φ π κ ρ ε в д о с т т ъ ѣ ꙋ ṡ ι
-FOLD_FROM = "µıſͅςϐϑϕϖϰϱϵᲀᲁᲂᲃᲄᲅᲆᲇᲈẛι"
-FOLD_TO = "μisισβθφπκρεвдостътѣꙋṡι"
+#   µ ı ſ ͅ ς ϐ ϑ ϕ ϖ ϰ ϱ ϵ ᲀ ᲁ ᲂ ᲃ ᲄ ᲅ ᲆ ᲇ ᲈ ẛ ι(U+1FBE)
+#   μ i s ι σ β θ φ π κ ρ ε в д о с т т ъ ѣ ꙋ ṡ ι(U+03B9)
+FOLD_FROM = "\u00b5\u0131\u017f\u0345\u03c2\u03d0\u03d1\u03d5\u03d6\u03f0\u03f1\u03f5\u1c80\u1c81\u1c82\u1c83\u1c84\u1c85\u1c86\u1c87\u1c88\u1e9b\u1fbe"
+FOLD_TO = "\u03bc\u0069\u0073\u03b9\u03c3\u03b2\u03b8\u03c6\u03c0\u03ba\u03c1\u03b5\u0432\u0434\u043e\u0441\u0442\u0442\u044a\u0463\ua64b\u1e61\u03b9"
 
 # U+0130 (capital I with dot above) lower-cases to two characters in full case mapping;
 # its one-character fold is a plain i.
-DOTTED_CAPITAL_I = "İ"
+DOTTED_CAPITAL_I = "\u0130"
 
 
 def _col(c: Column | str) -> Column:

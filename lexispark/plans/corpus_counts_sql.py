@@ -5,9 +5,11 @@ their table names. They restate the counting rules declaratively and serve as te
 oracles for the Spark plans of ``corpus_counts``.
 """
 
+from lexispark.functions.text import FOLD_FROM, FOLD_TO
+
 # The word lists as one table: a byte-order mark opening a list file is dropped, and
 # every entry gets the case-folded key under which it matches tokens.
-LEXICON_CTE = """
+LEXICON_CTE = f"""
 lexicon AS (
   SELECT w.lexicon, w.label, w.priority, CAST(l.entry_no AS BIGINT) AS entry_no,
          CASE WHEN l.entry_no = 1 AND starts_with(l.entry, chr(65279))
@@ -16,7 +18,7 @@ lexicon AS (
 ),
 keyed_lexicon AS (
   SELECT *, translate(lower(replace(term, 'İ', 'i')),
-                      'µıſͅςϐϑϕϖϰϱϵᲀᲁᲂᲃᲄᲅᲆᲇᲈẛι', 'μisισβθφπκρεвдостътѣꙋṡι') AS key
+                      '{FOLD_FROM}', '{FOLD_TO}') AS key
   FROM lexicon
 ),
 fallbacks AS (
@@ -40,7 +42,7 @@ tokens AS (
 ),
 keyed_tokens AS (
   SELECT *, translate(lower(replace(token, 'İ', 'i')),
-                      'µıſͅςϐϑϕϖϰϱϵᲀᲁᲂᲃᲄᲅᲆᲇᲈẛι', 'μisισβθφπκρεвдостътѣꙋṡι') AS key
+                      '{FOLD_FROM}', '{FOLD_TO}') AS key
   FROM tokens
 )"""
 
@@ -62,7 +64,7 @@ tokens AS (
 ),
 keyed_tokens AS (
   SELECT *, translate(lower(replace(token, 'İ', 'i')),
-                      'µıſͅςϐϑϕϖϰϱϵᲀᲁᲂᲃᲄᲅᲆᲇᲈẛι', 'μisισβθφπκρεвдостътѣꙋṡι') AS key
+                      '{FOLD_FROM}', '{FOLD_TO}') AS key
   FROM tokens
 )"""
 
