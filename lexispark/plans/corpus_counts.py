@@ -21,6 +21,7 @@ from lexispark.sources.tables import Lexicon, read_table
 
 SENTIMENT = "sentiment"
 TOPICS = "topics"
+EMOTION = "emotion"
 
 
 def corpus_label_counts(
@@ -58,6 +59,12 @@ def topics_first_match(spark: SparkSession, base_dir: str) -> DataFrame:
     return _lexicon_query(spark, base_dir, TOPICS, "first")
 
 
+def emotion_first_match(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Tokens counted once for the first of anger, fear, joy, sadness, trust that holds
+    them; misses add 0 to trust."""
+    return _lexicon_query(spark, base_dir, EMOTION, "first")
+
+
 def lexicon_counts_of(lines: DataFrame, lexicon: Lexicon) -> DataFrame:
     """(lexicon, match_rule, label, n) for every lexicon and both rules, in one pass."""
     keys = token_keys(lines, "line", keep=[])

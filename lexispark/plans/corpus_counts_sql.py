@@ -90,6 +90,7 @@ SENTIMENT_ALL_MATCHES = all_match_sql("sentiment")
 SENTIMENT_FIRST_MATCH = first_match_sql("sentiment")
 TOPICS_ALL_MATCHES = all_match_sql("topics")
 TOPICS_FIRST_MATCH = first_match_sql("topics")
+EMOTION_FIRST_MATCH = first_match_sql("emotion")
 
 LEXICON_COUNTS = f"""WITH {LEXICON_CTE},{tokens_cte("corpus_lines", "1 AS one")},
 all_rows AS (

@@ -50,6 +50,11 @@ def post_sentiment_first_match(spark: SparkSession, base_dir: str) -> DataFrame:
     return _post_counts(spark, base_dir, SENTIMENT, "first")
 
 
+def post_sentiment_all_matches(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All-match sentiment totals over the post feed, each post counted once."""
+    return _post_counts(spark, base_dir, SENTIMENT, "all")
+
+
 def post_label_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """First-match topic counts of each post: its topic profile."""
     return _post_counts(spark, base_dir, TOPICS, "first", ["post_id"])

@@ -40,6 +40,8 @@ CASES = [
     (vocabulary.top_unmatched_tokens, vocabulary_sql.TOP_UNMATCHED_TOKENS),
     (feeds.post_sentiment_first_match, feeds_sql.POST_SENTIMENT_FIRST_MATCH),
     (feeds.post_label_counts, feeds_sql.POST_LABEL_COUNTS),
+    (feeds.post_sentiment_all_matches, feeds_sql.POST_SENTIMENT_ALL_MATCHES),
+    (corpus_counts.emotion_first_match, corpus_counts_sql.EMOTION_FIRST_MATCH),
     (feeds.author_sentiment_totals, feeds_sql.AUTHOR_SENTIMENT_TOTALS),
     (feeds.post_lang_sentiment, feeds_sql.POST_LANG_SENTIMENT),
     (feeds.daily_post_sentiment, feeds_sql.DAILY_POST_SENTIMENT),
