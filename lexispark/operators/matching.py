@@ -116,9 +116,12 @@ def build_dictionary(lexicon: Lexicon, rules: Sequence[str] = RULES) -> DataFram
     grouped by key once; the rest is array arithmetic on that small table.
     """
     rules = _check_rules(rules)
+    entries = keyed_entries(lexicon)
+    if lexicon_fits_broadcast(lexicon):
+        # Lists small enough to broadcast are grouped in one task, without a shuffle.
+        entries = entries.coalesce(1)
     grouped = (
-        keyed_entries(lexicon)
-        .groupBy("key")
+        entries.groupBy("key")
         .agg(F.collect_list(F.struct("priority", "label", "lexicon")).alias("entries"))
     )
     parts = []
