@@ -2,10 +2,10 @@
 
 Texts are cut into lines as if each were a small file, then counted exactly like
 corpus lines. Posts are re-delivered by the feed as exact copies, so every post
-analysis first keeps one row per ``post_id``; the per-post and per-author groupings
-reuse the partitioning of that de-duplication, and all groupings are partially
-aggregated before their shuffle, so a very busy author or a frequent hashtag is never
-collected into one task.
+analysis first keeps one row per ``post_id``, dropping copies map-side before the
+shuffle; all groupings are partially aggregated before their shuffle, so a very busy
+author, a frequent hashtag or a much re-delivered post is never collected into one
+task.
 """
 
 from __future__ import annotations

@@ -24,17 +24,22 @@ def corpus_lines(spark: SparkSession, base_dir: str, *cols: str) -> DataFrame:
 
 
 def unique_lines(spark: SparkSession, base_dir: str, *cols: str) -> DataFrame:
-    """``corpus_lines`` with re-delivered copies dropped: one row per ``line_id``."""
+    """``corpus_lines`` with re-delivered copies dropped: one row per ``line_id``.
+
+    Rows sharing a line_id are exact copies, so dropping equal rows over the needed
+    columns keeps one per line_id; as a hash aggregation it collapses copies inside
+    each task before the shuffle, so even a line delivered very many times is one row
+    per task by then.
+    """
     cols = tuple(dict.fromkeys(("line_id",) + cols))
-    df = read_table(spark, base_dir, "corpus_lines").select(*cols)
-    return df.dropDuplicates(["line_id"])
+    return read_table(spark, base_dir, "corpus_lines").select(*cols).distinct()
 
 
 def unique_posts(spark: SparkSession, base_dir: str, *cols: str) -> DataFrame:
-    """``posts`` with re-delivered copies dropped: one row per ``post_id``."""
+    """``posts`` with re-delivered copies dropped: one row per ``post_id`` (copies are
+    exact, so equal rows over the needed columns are dropped, map-side first)."""
     cols = tuple(dict.fromkeys(("post_id",) + cols))
-    df = read_table(spark, base_dir, "posts").select(*cols)
-    return df.dropDuplicates(["post_id"])
+    return read_table(spark, base_dir, "posts").select(*cols).distinct()
 
 
 def text_table(spark: SparkSession, base_dir: str, name: str, *cols: str) -> DataFrame:
