@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 # quote and U+002C through U+003B, that is  " , - . / 0-9 : ;  (17 characters).
 DELETED_CHARACTERS = '",-./0123456789:;'
 
+# The same 17 characters as a regular-expression character class; a compiled class is
+# cheaper per row than a character-by-character translation table.
+DELETED_CLASS = r'[",\-./0-9:;]'
+
 # Tokens are separated by single U+0020 spaces and by nothing else.
 TOKEN_SEPARATOR = " "
 
-# A line of a text value ends at CRLF, CR or LF; one final terminator adds no line.
-LINE_BREAK = r"\r\n|\r|\n"
-FINAL_LINE_BREAK = r"(?:\r\n|\r|\n)\z"
-
 # Characters whose fold (lower case of the simple upper case, one character at a time)
 # differs from their plain lower case, and that fold, position by position:
 #   µ ı ſ ͅ ς ϐ ϑ ϕ ϖ ϰ ϱ ϵ ᲀ ᲁ ᲂ ᲃ ᲄ ᲅ ᲆ ᲇ ᲈ ẛ ι(U+1FBE)
@@ -38,7 +38,7 @@ def _col(c: Column | str) -> Column:
 
 def clean_text(c: Column | str) -> Column:
     """Delete the 17 punctuation and digit characters; nothing is replaced by a space."""
-    return F.translate(_col(c), DELETED_CHARACTERS, "")
+    return F.regexp_replace(_col(c), DELETED_CLASS, "")
 
 
 def split_tokens(cleaned: Column | str) -> Column:
@@ -53,6 +53,12 @@ def split_tokens(cleaned: Column | str) -> Column:
     return F.when((cleaned == "") | (trimmed != ""), F.split(trimmed, TOKEN_SEPARATOR, -1))
 
 
+def split_tokens_of(cleaned: Column | str, trimmed: Column | str) -> Column:
+    """``split_tokens`` for a cleaned line whose right-trimmed form is already at hand."""
+    cleaned, trimmed = _col(cleaned), _col(trimmed)
+    return F.when((cleaned == "") | (trimmed != ""), F.split(trimmed, TOKEN_SEPARATOR, -1))
+
+
 def match_key(c: Column | str) -> Column:
     """Case fold under which two strings match: equal length and, at each position,
     equal characters or characters with the same lower case of their upper case.
@@ -66,10 +72,25 @@ def match_key(c: Column | str) -> Column:
     return F.when(F.octet_length(c) == F.length(c), F.lower(c)).otherwise(exact)
 
 
+def without_final_break(text: Column | str) -> Column:
+    """The text without one final CRLF, CR or LF."""
+    text = _col(text)
+    return (
+        F.when(text.endswith("\r\n"), text.substr(F.lit(1), F.length(text) - 2))
+        .when(text.endswith("\n") | text.endswith("\r"), text.substr(F.lit(1), F.length(text) - 1))
+        .otherwise(text)
+    )
+
+
 def line_pieces(text: Column | str) -> Column:
     """Array of the lines of a text value: one final terminator removed, then cut at
-    every CRLF, CR or LF, keeping empty lines."""
-    return F.split(F.regexp_replace(_col(text), FINAL_LINE_BREAK, ""), LINE_BREAK, -1)
+    every CRLF, CR or LF, keeping empty lines.
+
+    CRLF and then lone CR are rewritten as LF, which pairs breaks exactly as reading
+    CRLF, CR or LF from left to right does, so the cut is a plain single-character
+    split rather than a regular expression."""
+    unix = F.replace(F.replace(without_final_break(text), F.lit("\r\n"), F.lit("\n")), F.lit("\r"), F.lit("\n"))
+    return F.split(unix, "\n", -1)
 
 
 def unmatchable_reason(term: Column | str) -> Column:

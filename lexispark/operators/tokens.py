@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lexispark.functions.text import clean_text, line_pieces, match_key, split_tokens
+from lexispark.functions.text import clean_text, line_pieces, match_key, split_tokens_of
 
 
 def _others(df: DataFrame, exclude: str, keep: Sequence[str] | None) -> list[str]:
@@ -57,10 +57,22 @@ def tokenize(
     made only of spaces give no rows; an empty cleaned line gives one empty token.
     """
     keep = _others(df, line_col, keep)
-    tokens = split_tokens(clean_text(line_col))
+    cleaned = df.select(*keep, clean_text(line_col).alias("_cleaned"))
+    return _explode_tokens(cleaned, keep, "_cleaned", token_col, pos_col)
+
+
+def _explode_tokens(
+    df: DataFrame, keep: list[str], cleaned_col: str, token_col: str, pos_col: str | None
+) -> DataFrame:
+    """Split a cleaned (or cleaned and folded) column into one row per token.
+
+    The right-trimmed line is its own projection, so it is computed once per line;
+    the split keeps inner and leading empty pieces and never yields trailing ones."""
+    trimmed = df.select(*keep, cleaned_col, F.rtrim(cleaned_col).alias("_trimmed"))
+    tokens = split_tokens_of(cleaned_col, "_trimmed")
     if pos_col is None:
-        return df.select(*keep, F.explode(tokens).alias(token_col))
-    return df.select(*keep, F.posexplode(tokens).alias("_pos", token_col)).select(
+        return trimmed.select(*keep, F.explode(tokens).alias(token_col))
+    return trimmed.select(*keep, F.posexplode(tokens).alias("_pos", token_col)).select(
         *keep, (F.col("_pos") + 1).cast("int").alias(pos_col), token_col
     )
 
@@ -84,5 +96,7 @@ def token_keys(
     but does the string work once per line.
     """
     keep = _others(df, line_col, keep)
-    folded = df.select(*keep, match_key(clean_text(line_col)).alias("_folded"))
-    return folded.select(*keep, F.explode(split_tokens("_folded")).alias(key_col))
+    # Separate projections, so no step re-evaluates the one before it.
+    cleaned = df.select(*keep, clean_text(line_col).alias("_cleaned"))
+    folded = cleaned.select(*keep, match_key("_cleaned").alias("_folded"))
+    return _explode_tokens(folded, keep, "_folded", key_col, None)

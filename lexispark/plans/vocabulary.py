@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lexispark.functions.text import clean_text, match_key, split_tokens
+from lexispark.functions.text import clean_text, match_key, split_tokens_of
 from lexispark.operators.matching import keyed_entries, lexicon_fits_broadcast
 from lexispark.operators.tokens import tokenize
 from lexispark.plans.corpus_counts import SENTIMENT, with_collection
@@ -24,10 +24,12 @@ def token_stats_by_collection(lines: DataFrame, files: DataFrame) -> DataFrame:
     the number of token groups is then the number of distinct tokens. No step holds a
     whole file, collection or token value in one task before partial aggregation.
     """
-    exploded = lines.select(
+    cleaned = lines.select("file_path", F.col("line").isNull().alias("null_line"), clean_text("line").alias("c"))
+    trimmed = cleaned.select("file_path", "null_line", "c", F.rtrim("c").alias("t"))
+    exploded = trimmed.select(
         "file_path",
-        F.col("line").isNull().alias("null_line"),
-        F.posexplode_outer(split_tokens(clean_text("line"))).alias("pos", "token"),
+        "null_line",
+        F.posexplode_outer(split_tokens_of("c", "t")).alias("pos", "token"),
     )
     first_of_line = F.col("pos").isNull() | (F.col("pos") == 0)
     per_file = exploded.groupBy("file_path", "token").agg(
