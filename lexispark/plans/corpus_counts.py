@@ -22,6 +22,7 @@ from lexispark.sources.tables import Lexicon, read_table
 SENTIMENT = "sentiment"
 TOPICS = "topics"
 EMOTION = "emotion"
+CIVIC = "civic"
 
 
 def corpus_label_counts(
@@ -146,3 +147,13 @@ def corpus_collection_sentiment(spark: SparkSession, base_dir: str) -> DataFrame
     per_file = tally(keys, lexicon, ("first",), ["file_path"])
     files = read_table(spark, base_dir, "corpus_files")
     return regroup(with_collection(per_file, files), ["corpus"]).select("corpus", "label", "n")
+
+
+def civic_counts_by_collection(spark: SparkSession, base_dir: str) -> DataFrame:
+    """First-match civic counts per corpus collection; the civic fallback's list is
+    empty, so it only ever shows the 0 row of collections with misses."""
+    lexicon = load_lexicon(spark, base_dir, CIVIC)
+    lines = corpus_lines(spark, base_dir, "file_path", "line")
+    per_file = tally(token_keys(lines, "line", keep=["file_path"]), lexicon, ("first",), ["file_path"])
+    files = read_table(spark, base_dir, "corpus_files")
+    return regroup(with_collection(per_file, files), ["corpus"]).select("corpus", "label", "n")

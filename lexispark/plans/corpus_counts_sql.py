@@ -128,3 +128,7 @@ LINE_LABEL_COUNTS = all_match_sql(
 CORPUS_COLLECTION_SENTIMENT = first_match_sql(
     "sentiment", "(SELECT l.*, f.corpus FROM corpus_lines l LEFT JOIN corpus_files f USING (file_path))", "corpus"
 )
+
+CIVIC_COUNTS_BY_COLLECTION = first_match_sql(
+    "civic", "(SELECT l.*, f.corpus FROM corpus_lines l LEFT JOIN corpus_files f USING (file_path))", "corpus"
+)

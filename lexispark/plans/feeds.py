@@ -123,3 +123,15 @@ def conversation_role_sentiment(spark: SparkSession, base_dir: str) -> DataFrame
     """First-match sentiment counts per speaker role over all conversation turns."""
     turns = text_table(spark, base_dir, "conversations", "role", "text")
     return text_label_counts(turns, load_lexicon(spark, base_dir, SENTIMENT), "first", ["role"])
+
+
+def author_moderation_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All-match moderation hits per author and label over their de-duplicated posts,
+    for spotting repeat offenders; authors without hits have no rows."""
+    return _post_counts(spark, base_dir, MODERATION, "all", ["author_id"])
+
+
+def document_topic_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """First-match topic counts per document of the ``documents`` table: its topic profile."""
+    docs = text_table(spark, base_dir, "documents", "doc_id", "text")
+    return text_label_counts(docs, load_lexicon(spark, base_dir, TOPICS), "first", ["doc_id"])

@@ -44,3 +44,6 @@ POST_SENTIMENT_ALL_MATCHES = all_match_sql("sentiment", lines_of(UNIQUE_POSTS, "
 
 # The post feed with one row per post_id.
 UNIQUE_POST_ROWS = f"SELECT * FROM {UNIQUE_POSTS}"
+
+AUTHOR_MODERATION_TOTALS = all_match_sql("moderation", lines_of(UNIQUE_POSTS, "author_id"), "author_id")
+DOCUMENT_TOPIC_COUNTS = first_match_sql("topics", lines_of("documents", "doc_id"), "doc_id")

@@ -42,6 +42,9 @@ CASES = [
     (feeds.post_label_counts, feeds_sql.POST_LABEL_COUNTS),
     (feeds.post_sentiment_all_matches, feeds_sql.POST_SENTIMENT_ALL_MATCHES),
     (corpus_counts.emotion_first_match, corpus_counts_sql.EMOTION_FIRST_MATCH),
+    (corpus_counts.civic_counts_by_collection, corpus_counts_sql.CIVIC_COUNTS_BY_COLLECTION),
+    (feeds.author_moderation_totals, feeds_sql.AUTHOR_MODERATION_TOTALS),
+    (feeds.document_topic_counts, feeds_sql.DOCUMENT_TOPIC_COUNTS),
     (feeds.author_sentiment_totals, feeds_sql.AUTHOR_SENTIMENT_TOTALS),
     (feeds.post_lang_sentiment, feeds_sql.POST_LANG_SENTIMENT),
     (feeds.daily_post_sentiment, feeds_sql.DAILY_POST_SENTIMENT),
