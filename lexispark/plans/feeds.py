@@ -81,14 +81,15 @@ def daily_post_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def hashtag_topic_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """First-match topic counts per hashtag; a post counts for every distinct hashtag.
+    """First-match topic counts per hashtag; a post counts for every distinct hashtag
+    (null entries of a hashtag list are no hashtag).
 
     Tokens are tallied per post first, and only the few tally rows of each post are
     copied to its hashtags and summed again, so long posts with many tags are not
     multiplied token by token.
     """
     posts = unique_posts(spark, base_dir, "hashtags", "text").select(
-        "post_id", F.array_distinct("hashtags").alias("tags"), "text"
+        "post_id", F.array_compact(F.array_distinct("hashtags")).alias("tags"), "text"
     )
     lexicon = load_lexicon(spark, base_dir, TOPICS)
     per_post = tally(text_keys(posts, "text", ["post_id", "tags"]), lexicon, ("first",), ["post_id", "tags"])
