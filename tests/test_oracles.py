@@ -5,8 +5,8 @@ from __future__ import annotations
 
 import pytest
 
-from lexispark.plans import corpus_counts, feeds, lexicon_reports, row_level, vocabulary
-from lexispark.plans import corpus_counts_sql, feeds_sql, lexicon_reports_sql, row_level_sql, vocabulary_sql
+from lexispark.plans import corpus_counts, feeds, lexicon_reports, outputs, row_level, vocabulary
+from lexispark.plans import corpus_counts_sql, feeds_sql, lexicon_reports_sql, outputs_sql, row_level_sql, vocabulary_sql
 from oracle import assert_same_rows
 
 CASES = [
@@ -52,6 +52,8 @@ CASES = [
     (feeds.moderation_flagged_posts, feeds_sql.MODERATION_FLAGGED_POSTS),
     (feeds.document_sentiment_first_match, feeds_sql.DOCUMENT_SENTIMENT_FIRST_MATCH),
     (feeds.conversation_role_sentiment, feeds_sql.CONVERSATION_ROLE_SENTIMENT),
+    (outputs.sentiment_totals_as_tsv, outputs_sql.SENTIMENT_TOTALS_AS_TSV),
+    (outputs.topic_totals_as_tuples, outputs_sql.TOPIC_TOTALS_AS_TUPLES),
 ]
 
 
