@@ -115,3 +115,13 @@ def test_counting_plan_broadcasts_lists_and_stays_in_the_jvm(spark, small_dir):
         assert slow not in plan
     # Only the line column of the corpus is read.
     assert "ReadSchema: struct<line:string>" in plan
+
+
+def test_grouped_counts_aggregate_before_their_shuffle(spark, small_dir):
+    from lexispark.plans import feeds
+
+    for query in (corpus_counts.file_label_counts, feeds.author_sentiment_totals, feeds.hashtag_topic_counts):
+        plan = _plan(query(spark, small_dir), "simple")
+        assert "partial_sum" in plan, query.__name__
+        assert "SortAggregate" not in plan, query.__name__
+        assert "BroadcastHashJoin" in plan, query.__name__

@@ -4,6 +4,7 @@ batch result, and re-delivered posts count once however late they come."""
 from __future__ import annotations
 
 import datetime as dt
+import time
 
 from lexispark.plans.corpus_counts import corpus_label_counts
 from lexispark.sources.tables import lexicon_from_lists
@@ -70,3 +71,19 @@ def test_late_copies_of_posts_count_once(spark, tmp_path):
     assert as_dict(spark.read.parquet(sink)) == {("economic",): 1, ("politic",): 2}
     stored = sc.read_feed_table(spark, posts_table, schema)
     assert sorted(r["post_id"] for r in stored.collect()) == [1, 2, 3]
+
+
+def test_stop_after_first_batch_then_restart(spark, tmp_path):
+    lexicon = lexicon_from_lists(spark, {"topics": TOPICS})
+    feed, sink, ckpt = (str(tmp_path / n) for n in ("feed", "sink", "ckpt"))
+    rows = [("/a", f"tax vote {i}") if i % 3 else ("/b", "law  school market") for i in range(60)]
+    lines = spark.createDataFrame(rows, LINE_SCHEMA)
+    lines.repartition(6).write.parquet(feed)
+    schema = lines.schema
+    first = sc.run_totals(sc.line_keys(sc.read_feed(spark, feed, schema)), lexicon, "first", sink, ckpt)
+    while first.isActive and not first.recentProgress:
+        time.sleep(0.05)
+    first.stop()
+    again = sc.run_totals(sc.line_keys(sc.read_feed(spark, feed, schema)), lexicon, "first", sink, ckpt)
+    again.awaitTermination()
+    assert as_dict(spark.read.parquet(sink)) == as_dict(corpus_label_counts(lines, lexicon, "first"))
