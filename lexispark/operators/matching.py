@@ -174,6 +174,10 @@ def tally(
     if lexicon_fits_broadcast(lexicon):
         joined = keys.join(F.broadcast(dictionary), key_col, "left")
         weight = F.lit(1).cast("long")
+    elif keys.isStreaming:
+        # A stream cannot aggregate before a join, so large lists are joined per token.
+        joined = keys.join(dictionary, key_col, "left")
+        weight = F.lit(1).cast("long")
     else:
         # Collapse repeated keys first, so a key holding a large share of the corpus is
         # one row per group and task before the shuffle join with the word lists.

@@ -87,3 +87,17 @@ def test_stop_after_first_batch_then_restart(spark, tmp_path):
     again = sc.run_totals(sc.line_keys(sc.read_feed(spark, feed, schema)), lexicon, "first", sink, ckpt)
     again.awaitTermination()
     assert as_dict(spark.read.parquet(sink)) == as_dict(corpus_label_counts(lines, lexicon, "first"))
+
+
+def test_streaming_totals_with_lists_too_large_to_broadcast(spark, tmp_path):
+    feed, sink, ckpt = (str(tmp_path / n) for n in ("feed", "sink", "ckpt"))
+    rows = [("/a", "tax vote"), ("/a", "market  law"), ("/b", "nothing")]
+    deliver(spark, rows, LINE_SCHEMA, feed)
+    spark.conf.set("lexispark.broadcast.maxBytes", "1")
+    try:
+        lexicon = lexicon_from_lists(spark, {"topics": TOPICS})
+        stream = sc.read_feed(spark, feed, spark.createDataFrame([], LINE_SCHEMA).schema)
+        sc.run_totals(sc.line_keys(stream), lexicon, "first", sink, ckpt).awaitTermination()
+    finally:
+        spark.conf.unset("lexispark.broadcast.maxBytes")
+    assert as_dict(spark.read.parquet(sink)) == {("economic",): 2, ("politic",): 2, ("social",): 0}
