@@ -82,15 +82,20 @@ def without_final_break(text: Column | str) -> Column:
     )
 
 
+def unix_breaks(text: Column | str) -> Column:
+    """The text without one final line terminator and with every remaining CRLF and
+    lone CR rewritten as LF.
+
+    Rewriting CRLF first and then lone CR pairs breaks exactly as reading CRLF, CR or
+    LF from left to right does, so cutting the result at LF cuts the original at every
+    terminator, with a plain single-character split instead of a regular expression."""
+    return F.replace(F.replace(without_final_break(text), F.lit("\r\n"), F.lit("\n")), F.lit("\r"), F.lit("\n"))
+
+
 def line_pieces(text: Column | str) -> Column:
     """Array of the lines of a text value: one final terminator removed, then cut at
-    every CRLF, CR or LF, keeping empty lines.
-
-    CRLF and then lone CR are rewritten as LF, which pairs breaks exactly as reading
-    CRLF, CR or LF from left to right does, so the cut is a plain single-character
-    split rather than a regular expression."""
-    unix = F.replace(F.replace(without_final_break(text), F.lit("\r\n"), F.lit("\n")), F.lit("\r"), F.lit("\n"))
-    return F.split(unix, "\n", -1)
+    every CRLF, CR or LF, keeping empty lines."""
+    return F.split(unix_breaks(text), "\n", -1)
 
 
 def unmatchable_reason(term: Column | str) -> Column:

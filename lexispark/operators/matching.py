@@ -163,10 +163,9 @@ def tally(
     ``keys`` has one row per token occurrence with its match key in ``key_col`` and the
     grouping columns. Returns (group..., match_rule, lexicon, label, n, priority), where
     ``priority`` is the label's priority (null for a fallback seen only through misses).
-    The counts add
-    up over any split of the input: summing ``n`` of two tallies per key gives the tally
-    of the union, zero rows included, so results can be re-grouped or merged
-    incrementally.
+    The counts add up over any split of the input: summing ``n`` of two tallies per key
+    gives the tally of the union, zero rows included, so results can be re-grouped or
+    merged incrementally.
     """
     rules = _check_rules(rules)
     group_cols = list(group_cols)

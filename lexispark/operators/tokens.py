@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lexispark.functions.text import clean_text, line_pieces, match_key, split_tokens_of
+from lexispark.functions.text import clean_text, match_key, split_tokens_of, unix_breaks
 
 
 def _others(df: DataFrame, exclude: str, keep: Sequence[str] | None) -> list[str]:
@@ -29,10 +29,12 @@ def text_to_lines(
     Other columns (or ``keep``) are carried along.
     """
     keep = _others(df, text_col, keep)
-    src = df.where(F.col(text_col) != "")
+    # The rewritten text is its own projection, so it is computed once per text.
+    unix = df.where(F.col(text_col) != "").select(*keep, unix_breaks(text_col).alias("_unix"))
+    pieces = F.split("_unix", "\n", -1)
     if line_no_col is None:
-        return src.select(*keep, F.explode(line_pieces(text_col)).alias(line_col))
-    return src.select(*keep, F.posexplode(line_pieces(text_col)).alias("_pos", line_col)).select(
+        return unix.select(*keep, F.explode(pieces).alias(line_col))
+    return unix.select(*keep, F.posexplode(pieces).alias("_pos", line_col)).select(
         *keep, (F.col("_pos") + 1).cast("long").alias(line_no_col), line_col
     )
 
