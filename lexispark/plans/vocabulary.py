@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lexispark.functions.text import clean_text, match_key, split_tokens_of
 from lexispark.operators.matching import keyed_entries, lexicon_fits_broadcast
+from lexispark.operators.sizing import fits_broadcast
 from lexispark.operators.tokens import tokenize
 from lexispark.plans.corpus_counts import SENTIMENT, with_collection
 from lexispark.plans.inputs import corpus_lines, load_lexicon
@@ -19,34 +20,40 @@ def token_stats_by_collection(lines: DataFrame, files: DataFrame) -> DataFrame:
 
     One pass over the lines: each line becomes its tokens, or one row without token
     when it has none, and the first row of a line carries the line counters. Rows are
-    counted per file and token value with a partial aggregation, mapped to their
-    collection, summed per collection and token, and summed once more per collection;
-    the number of token groups is then the number of distinct tokens. No step holds a
-    whole file, collection or token value in one task before partial aggregation.
+    counted per collection and token value with a partial aggregation and summed once
+    more per collection; the number of token groups is then the number of distinct
+    tokens. When the file catalog may be broadcast, lines learn their collection inside
+    the scan stage; otherwise rows are first counted per file and token, and only those
+    counts are joined to the catalog. No step holds a whole file, collection or token
+    value in one task before partial aggregation.
     """
-    cleaned = lines.select("file_path", F.col("line").isNull().alias("null_line"), clean_text("line").alias("c"))
-    trimmed = cleaned.select("file_path", "null_line", "c", F.rtrim("c").alias("t"))
-    exploded = trimmed.select(
-        "file_path",
-        "null_line",
-        F.posexplode_outer(split_tokens_of("c", "t")).alias("pos", "token"),
-    )
+    catalog = files.select("file_path", "corpus")
+    small_catalog = fits_broadcast(catalog, F.octet_length("file_path") + F.octet_length("corpus") + F.lit(32))
+    if small_catalog:
+        lines = lines.join(F.broadcast(catalog), "file_path", "left")
+        where = "corpus"
+    else:
+        where = "file_path"
+    cleaned = lines.select(where, F.col("line").isNull().alias("null_line"), clean_text("line").alias("c"))
+    trimmed = cleaned.select(where, "null_line", "c", F.rtrim("c").alias("t"))
+    exploded = trimmed.select(where, "null_line", F.posexplode_outer(split_tokens_of("c", "t")).alias("pos", "token"))
     first_of_line = F.col("pos").isNull() | (F.col("pos") == 0)
-    per_file = exploded.groupBy("file_path", "token").agg(
+    counted = exploded.groupBy(where, "token").agg(
         F.sum(first_of_line.cast("long")).alias("lines"),
         F.sum((first_of_line & F.col("null_line")).cast("long")).alias("null_lines"),
         F.count("token").alias("occurrences"),
     )
-    per_token = (
-        with_collection(per_file, files)
-        .groupBy("corpus", "token")
-        .agg(
-            F.sum("lines").alias("lines"),
-            F.sum("null_lines").alias("null_lines"),
-            F.sum("occurrences").alias("occurrences"),
+    if not small_catalog:
+        counted = (
+            with_collection(counted, files)
+            .groupBy("corpus", "token")
+            .agg(
+                F.sum("lines").alias("lines"),
+                F.sum("null_lines").alias("null_lines"),
+                F.sum("occurrences").alias("occurrences"),
+            )
         )
-    )
-    stats = per_token.groupBy("corpus").agg(
+    stats = counted.groupBy("corpus").agg(
         F.sum("lines").alias("lines"),
         F.sum("null_lines").alias("null_lines"),
         F.sum("occurrences").alias("tokens"),

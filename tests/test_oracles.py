@@ -65,3 +65,13 @@ def test_matches_reference_sql(spark, small_dir, query, sql):
 @pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
 def test_matches_reference_sql_on_odd_rows(spark, odd_dir, query, sql):
     assert_same_rows(query(spark, odd_dir), odd_dir, sql)
+
+
+def test_token_stats_without_broadcast(spark, small_dir):
+    from lexispark.plans import vocabulary as vc
+
+    spark.conf.set("lexispark.broadcast.maxBytes", "1")
+    try:
+        assert_same_rows(vc.corpus_token_stats(spark, small_dir), small_dir, vocabulary_sql.CORPUS_TOKEN_STATS)
+    finally:
+        spark.conf.unset("lexispark.broadcast.maxBytes")
