@@ -22,9 +22,33 @@ LEXICON_SCHEMA = T.StructType(
 )
 
 
-def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """A Parquet table stored as ``<base_dir>/<name>.parquet``."""
-    return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
+# Columns and types of the input tables the analyses read. Declaring them spares the
+# schema-inference job of every read; integers are declared 64-bit, which narrower
+# stored integers widen to on read.
+TABLE_SCHEMAS = {
+    "corpus_lines": "line_id BIGINT, file_path STRING, line_no BIGINT, line STRING, ingested_at TIMESTAMP",
+    "corpus_files": (
+        "file_path STRING, corpus STRING, compression STRING, encoding STRING, line_ending STRING, "
+        "size_bytes BIGINT, modified_at TIMESTAMP"
+    ),
+    "posts": (
+        "post_id BIGINT, author_id BIGINT, posted_at TIMESTAMP, received_at TIMESTAMP, lang STRING, "
+        "text STRING, reply_to_post_id BIGINT, hashtags ARRAY<STRING>, "
+        "geo STRUCT<country_code: STRING, city: STRING>"
+    ),
+    "word_lists": "list_file STRING, lexicon STRING, label STRING, priority BIGINT, description STRING",
+    "word_list_lines": "list_file STRING, entry_no BIGINT, entry STRING",
+    "documents": "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT",
+    "conversations": "conv_id BIGINT, turn BIGINT, role STRING, text STRING",
+}
+
+
+def read_table(spark: SparkSession, base_dir: str, name: str, schema: str | T.StructType | None = None) -> DataFrame:
+    """A Parquet table stored as ``<base_dir>/<name>.parquet``, read with ``schema``, the
+    declared schema of a known input table, or else the schema stored in the files."""
+    schema = schema or TABLE_SCHEMAS.get(name)
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
 
 
 @dataclass(frozen=True)
