@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexispark.operators.sizing import spread
+from lexispark.operators.sizing import fits_broadcast, spread
 from lexispark.sources.tables import Lexicon, lexicon_from_tables, read_table
 
 
@@ -23,23 +23,35 @@ def corpus_lines(spark: SparkSession, base_dir: str, *cols: str) -> DataFrame:
     return spread(df.select(*(cols or df.columns)))
 
 
-def unique_lines(spark: SparkSession, base_dir: str, *cols: str) -> DataFrame:
-    """``corpus_lines`` with re-delivered copies dropped: one row per ``line_id``.
+def drop_copies(df: DataFrame, id_col: str) -> DataFrame:
+    """One row per ``id_col`` of a table whose rows sharing an id are exact copies.
 
-    Rows sharing a line_id are exact copies, so dropping equal rows over the needed
-    columns keeps one per line_id; as a hash aggregation it collapses copies inside
-    each task before the shuffle, so even a line delivered very many times is one row
-    per task by then.
+    Only repeated ids need de-duplication. They are found by counting the id column
+    alone (a few bytes a row, partially aggregated before its shuffle, so an id repeated
+    very many times is one row per task). When the set of repeated ids is small enough
+    to broadcast, rows whose id occurs once pass through without any shuffle and only
+    the repeated rows go through a distinct; otherwise every row goes through a
+    distinct, which also drops copies inside each task before its shuffle.
     """
+    repeated = df.groupBy(id_col).count().where(F.col("count") > 1).select(id_col)
+    if fits_broadcast(repeated, F.lit(48)):
+        repeated = F.broadcast(repeated)
+        once = df.join(repeated, id_col, "left_anti")
+        copies = df.join(repeated, id_col, "left_semi").distinct()
+        return once.unionByName(copies)
+    return df.distinct()
+
+
+def unique_lines(spark: SparkSession, base_dir: str, *cols: str) -> DataFrame:
+    """``corpus_lines`` with re-delivered copies dropped: one row per ``line_id``."""
     cols = tuple(dict.fromkeys(("line_id",) + cols))
-    return read_table(spark, base_dir, "corpus_lines").select(*cols).distinct()
+    return drop_copies(read_table(spark, base_dir, "corpus_lines").select(*cols), "line_id")
 
 
 def unique_posts(spark: SparkSession, base_dir: str, *cols: str) -> DataFrame:
-    """``posts`` with re-delivered copies dropped: one row per ``post_id`` (copies are
-    exact, so equal rows over the needed columns are dropped, map-side first)."""
+    """``posts`` with re-delivered copies dropped: one row per ``post_id``."""
     cols = tuple(dict.fromkeys(("post_id",) + cols))
-    return read_table(spark, base_dir, "posts").select(*cols).distinct()
+    return drop_copies(read_table(spark, base_dir, "posts").select(*cols), "post_id")
 
 
 def text_table(spark: SparkSession, base_dir: str, name: str, *cols: str) -> DataFrame:

@@ -75,3 +75,21 @@ def test_token_stats_without_broadcast(spark, small_dir):
         assert_same_rows(vc.corpus_token_stats(spark, small_dir), small_dir, vocabulary_sql.CORPUS_TOKEN_STATS)
     finally:
         spark.conf.unset("lexispark.broadcast.maxBytes")
+
+
+@pytest.mark.parametrize(
+    "query,sql",
+    [
+        (corpus_counts.deduplicated_sentiment_first_match, corpus_counts_sql.DEDUPLICATED_SENTIMENT_FIRST_MATCH),
+        (corpus_counts.line_label_counts, corpus_counts_sql.LINE_LABEL_COUNTS),
+        (feeds.post_label_counts, feeds_sql.POST_LABEL_COUNTS),
+        (feeds.hashtag_topic_counts, feeds_sql.HASHTAG_TOPIC_COUNTS),
+    ],
+    ids=["deduplicated", "line_label_counts", "post_label_counts", "hashtag_topic_counts"],
+)
+def test_nothing_broadcast(spark, odd_dir, query, sql):
+    spark.conf.set("lexispark.broadcast.maxBytes", "1")
+    try:
+        assert_same_rows(query(spark, odd_dir), odd_dir, sql)
+    finally:
+        spark.conf.unset("lexispark.broadcast.maxBytes")
