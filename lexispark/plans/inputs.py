@@ -45,13 +45,13 @@ def drop_copies(df: DataFrame, id_col: str) -> DataFrame:
 def unique_lines(spark: SparkSession, base_dir: str, *cols: str) -> DataFrame:
     """``corpus_lines`` with re-delivered copies dropped: one row per ``line_id``."""
     cols = tuple(dict.fromkeys(("line_id",) + cols))
-    return drop_copies(read_table(spark, base_dir, "corpus_lines").select(*cols), "line_id")
+    return drop_copies(spread(read_table(spark, base_dir, "corpus_lines").select(*cols)), "line_id")
 
 
 def unique_posts(spark: SparkSession, base_dir: str, *cols: str) -> DataFrame:
     """``posts`` with re-delivered copies dropped: one row per ``post_id``."""
     cols = tuple(dict.fromkeys(("post_id",) + cols))
-    return drop_copies(read_table(spark, base_dir, "posts").select(*cols), "post_id")
+    return drop_copies(spread(read_table(spark, base_dir, "posts").select(*cols)), "post_id")
 
 
 def text_table(spark: SparkSession, base_dir: str, name: str, *cols: str) -> DataFrame:
