@@ -15,6 +15,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import os
+import re
 from functools import lru_cache
 
 import numpy as np
@@ -29,11 +30,16 @@ RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 # How texts are split before merging, as the vocabulary was made.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Encodings kept by a worker, so that common words are merged once.
-MAX_KEPT = 200_000
+MAX_KEPT = 400_000
 _NONE = np.int64(1) << 62
 _SPLIT = regex.compile(PIECES)
-_SPACE_RUN = regex.compile(r" \s|\s ")
-_TREE_CELLS = 1 << 21
+# The same for texts of ASCII characters, where the standard library is faster.
+_SPLIT_ASCII = re.compile(
+    r"'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^ \t-\rA-Za-z0-9]+|[ \t-\r]+(?![^ \t-\r])|[ \t-\r]+"
+)
+_TEXTS_AT_ONCE = 1024
+# Trees merged at once: few enough to stay in a core's cache.
+_TREE_CELLS = 1 << 16
 
 
 def read_ranks(path: str) -> bytes:
@@ -56,7 +62,7 @@ class BytePairs:
             if t[:i] in self.ranks and t[i:] in self.ranks
         )
         self.pair_keys, self.pair_ranks = (np.array(x, dtype=np.int64) for x in zip(*pairs))
-        self.kept: dict[str, tuple[int, bytes, bytes]] = {}
+        self.kept: dict[str, tuple[bytes, bytes]] = {}
 
     def _ranks_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Rank of each pair of token ids, _NONE where they don't merge; -1 is no token."""
@@ -66,44 +72,57 @@ class BytePairs:
 
     def merge(self, pieces: list[bytes]) -> list[list[int]]:
         """Token ids of pieces of up to the same power of two of bytes."""
-        m, longest = len(pieces), max(map(len, pieces))
-        depth = max(1, (longest - 1).bit_length())
+        m, depth = len(pieces), max(1, (max(map(len, pieces)) - 1).bit_length())
         n = 1 << depth
+        width = 2 * n  # of a piece's part in every array; positions n and n + 1 stand for "no neighbour"
         sizes = np.array([len(p) for p in pieces])
-        ids = np.full((m, n + 2), -1, dtype=np.int64)  # two spare cells: "no neighbour"
-        octets = self.byte_ids[np.frombuffer(b"".join(pieces), dtype=np.uint8)]
-        ids[:, :n][np.arange(n) < sizes[:, None]] = octets
-        after = np.tile(np.minimum(np.arange(1, n + 3), n), (m, 1))
-        before = np.tile(np.r_[n + 1, np.arange(n + 1)], (m, 1))
-        ranks = self._ranks_of(ids[:, :n], ids[:, 1 : n + 1])
+        ids = np.full((m, width), -1, dtype=np.int64)
+        ids[np.arange(width) < sizes[:, None]] = self.byte_ids[np.frombuffer(b"".join(pieces), dtype=np.uint8)]
+        after = np.tile(np.minimum(np.arange(1, width + 1), n), m)
+        before = np.tile(np.r_[n + 1, np.arange(width - 1)], m)
         # A node holds rank and position of its leftmost lowest pair as one number.
-        tree = np.full((m, 2 * n), _NONE, dtype=np.int64)
+        tree = np.full((m, width), _NONE, dtype=np.int64)
+        ranks = self._ranks_of(ids[:, :n], ids[:, 1 : n + 1])
         tree[:, n:] = np.where(ranks < _NONE, ranks << 32 | np.arange(n), _NONE)
         for level in range(depth - 1, -1, -1):
             k = 1 << level
             tree[:, k : 2 * k] = np.minimum(tree[:, 2 * k : 4 * k : 2], tree[:, 2 * k + 1 : 4 * k : 2])
-        rows = np.arange(m)
-        while len(rows := rows[tree[rows, 1] < _NONE]):
-            best = tree[rows, 1]
+        ids, tree = ids.ravel(), tree.ravel()
+        base = np.arange(m) * width
+        while True:
+            best = tree[base + 1]
+            more = best < _NONE
+            if not more.all():
+                base, best = base[more], best[more]
+                if not len(base):
+                    break
             at = best & 0xFFFFFFFF
-            gone = after[rows, at]
-            following, previous = after[rows, gone], before[rows, at]
-            ids[rows, at] = best >> 32
-            ids[rows, gone] = -1
-            after[rows, at] = following
-            before[rows, following] = at
+            here = base + at
+            gone = after[here]
+            following, previous = after[base + gone], before[here]
+            merged = best >> 32
+            ids[here] = merged
+            ids[base + gone] = -1
+            after[here] = following
+            before[base + following] = at
             # The pairs that start at the merged token and before it are new; one is gone.
-            starts = np.stack([at, previous])
-            new = self._ranks_of(ids[rows, starts], np.stack([ids[rows, following], ids[rows, at]]))
+            new = self._ranks_of(
+                np.concatenate([merged, ids[base + previous]]), np.concatenate([ids[base + following], merged])
+            )
+            starts = np.concatenate([at, previous])
             new = np.where(new < _NONE, new << 32 | starts, _NONE)
             live = previous < n
-            row = np.concatenate([rows, rows, rows[live]])
-            leaf = np.concatenate([gone, at, previous[live]]) + n
-            tree[row, leaf] = np.concatenate([np.full(len(rows), _NONE), new[0], new[1][live]])
+            pair = np.concatenate([base, base[live], base])
+            leaf = np.concatenate([at, previous[live], gone]) + n
+            tree[pair + leaf] = np.concatenate([new[: len(base)], new[len(base) :][live], np.full(len(base), _NONE)])
             for _ in range(depth):
                 leaf >>= 1
-                tree[row, leaf] = np.minimum(tree[row, 2 * leaf], tree[row, 2 * leaf + 1])
-        return [r[r >= 0].tolist() for r in ids]
+                child = pair + 2 * leaf
+                tree[pair + leaf] = np.minimum(tree[child], tree[child + 1])
+        left = ids.reshape(m, width)
+        kept = left >= 0
+        flat, ends = left[kept].tolist(), np.cumsum(kept.sum(axis=1)).tolist()
+        return [flat[start:end] for start, end in zip([0, *ends], ends)]
 
     def encode(self, pieces: set[bytes]) -> dict[bytes, list[int]]:
         """Token ids of each piece; a piece that is itself a token stays whole."""
@@ -121,29 +140,17 @@ class BytePairs:
     def decode(self, ids: list[int]) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids))
 
-    def texts(self, texts: list[str]) -> list[list[tuple[int, bytes, bytes]]]:
-        """Per text, its chunks in order as (tokens, ids joined by commas, decoded bytes)."""
+    def texts(self, texts: list[str]) -> list[list[tuple[bytes, bytes]]]:
+        """Per text, its pieces in order as (ids joined by commas, decoded bytes)."""
         if len(self.kept) > MAX_KEPT:
             self.kept.clear()
-        chunked = [chunks(text) for text in texts]
-        new = {chunk: _SPLIT.findall(chunk) for chunk in set().union(*chunked) if chunk not in self.kept}
-        encoded = self.encode({piece.encode() for pieces in new.values() for piece in pieces})
-        for chunk, pieces in new.items():
-            ids = [i for piece in pieces for i in encoded[piece.encode()]]
-            self.kept[chunk] = len(ids), ",".join(map(str, ids)).encode(), self.decode(ids)
-        return [[self.kept[chunk] for chunk in text] for text in chunked]
-
-
-def chunks(text: str) -> list[str]:
-    """Cut a text where no piece can reach across, so that repeated words repeat chunks.
-
-    That is before every single space between words; a text with runs of white space is
-    cut into its pieces instead.
-    """
-    if _SPACE_RUN.search(text):
-        return _SPLIT.findall(text)
-    first, *rest = text.split(" ")
-    return [first] * bool(first) + [" " + word for word in rest]
+        split = [(_SPLIT_ASCII if text.isascii() else _SPLIT).findall(text) for text in texts]
+        new = {piece: piece.encode() for piece in set().union(*split) - self.kept.keys()}
+        encoded = self.encode(set(new.values()))
+        for piece, octets in new.items():
+            ids = encoded[octets]
+            self.kept[piece] = ",".join(map(str, ids)).encode(), self.decode(ids)
+        return [list(map(self.kept.__getitem__, pieces)) for pieces in split]
 
 
 @lru_cache(maxsize=2)
@@ -158,12 +165,12 @@ def round_trip(text_col: Column, ranks_file: bytes) -> Column:
     @F.arrow_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
     def run(column: pa.Array) -> pa.Array:
         pairs, counts, ids, decoded = encoder(ranks_file), [], [], []
-        for start in range(0, len(column), 256):
-            for parts in pairs.texts([t or "" for t in column[start : start + 256].to_pylist()]):
-                n, joined, octets = zip(*parts) if parts else ((), (), ())
-                counts.append(sum(n))
-                ids.append(hashlib.sha256(b",".join(joined)).hexdigest())
-                decoded.append(hashlib.sha256(b"".join(octets)).hexdigest())
+        for start in range(0, len(column), _TEXTS_AT_ONCE):
+            for parts in pairs.texts([t or "" for t in column[start : start + _TEXTS_AT_ONCE].to_pylist()]):
+                joined = b",".join([ids for ids, _ in parts])
+                counts.append(joined.count(b",") + bool(parts))
+                ids.append(hashlib.sha256(joined).hexdigest())
+                decoded.append(hashlib.sha256(b"".join([octets for _, octets in parts])).hexdigest())
         return pa.StructArray.from_arrays(
             [pa.array(counts, pa.int64()), pa.array(ids, pa.string()), pa.array(decoded, pa.string())],
             ["n_tokens", "ids_sha256", "decoded_sha256"],
@@ -178,9 +185,9 @@ def token_ids(text_col: Column, ranks_file: bytes) -> Column:
     @F.arrow_udf("array<int>")
     def run(column: pa.Array) -> pa.Array:
         pairs, out = encoder(ranks_file), []
-        for start in range(0, len(column), 256):
-            for parts in pairs.texts([t or "" for t in column[start : start + 256].to_pylist()]):
-                out.append([int(i) for _, ids, _ in parts for i in ids.split(b",")])
+        for start in range(0, len(column), _TEXTS_AT_ONCE):
+            for parts in pairs.texts([t or "" for t in column[start : start + _TEXTS_AT_ONCE].to_pylist()]):
+                out.append([int(i) for ids, _ in parts for i in ids.split(b",")])
         return pa.array(out, pa.list_(pa.int32()))
 
     return run(text_col)

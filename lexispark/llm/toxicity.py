@@ -2,15 +2,18 @@
 
 Small transducers read a clause word by word and are composed into one machine:
 
-* *lexicon* turns words into symbols: insult, threat, target, negation, report;
+* *lexicon* turns words into symbols: insult, threat, target, negation, report, and slur
+  for words of families that labelled texts show to be toxic (words with the same first
+  letters, so that inflected and compound forms count);
 * *negation* marks insults and threats that follow a negation within three words;
 * *reported speech* marks those that follow a verb of saying;
 * *clause* remembers whom the clause addresses and the strongest thing it says.
 
 What the machine returns for a clause is a pattern such as "insult, aimed at someone" or
-"threat, reported". A word alone scores nothing: its clause does, by the pattern's weight.
-Weights start from stated priors and are corrected by the labelled texts in which each
-pattern occurs. A text's score combines the weights of all patterns in it.
+"threat, reported". A word alone scores nothing: its clause does, by the weight of the
+pattern, which is another one where several clauses of a text repeat it. Weights start
+from stated priors and are corrected by the labelled texts in which each pattern occurs.
+A text's score combines the weights of all patterns in it.
 
 Null and empty texts match nothing and score the share of toxic texts among labelled ones
 without a match. Without labels the priors hold. Repeated rows are scored each.
@@ -18,7 +21,10 @@ without a match. Without labels the priors hold. Repeated rows are scored each.
 
 from __future__ import annotations
 
+import math
 import re
+from collections import Counter
+from collections.abc import Iterator
 from functools import cache
 
 import pyarrow as pa
@@ -40,45 +46,59 @@ WORDS = {
         alleged accused according dijo dit sagte""",
 }
 
-# How likely a text is toxic that holds such a clause, before any labelled text is seen:
-# (insult, threat), aimed at nobody or at someone.
-PLAIN = {("insult", False): 0.6, ("insult", True): 0.9, ("threat", False): 0.1, ("threat", True): 0.8}
-HEDGED = {"negated": 0.3, "reported": 0.4}  # factors on the above
+# How likely a text is toxic that holds such a clause, before any labelled text is seen,
+# if it is aimed at nobody and if it is aimed at someone.
+PRIORS = {"insult": (0.6, 0.9), "threat": (0.1, 0.8), "slur": (0.3, 0.3)}
+HEDGES = {"": 1.0, "negated": 0.3, "reported": 0.4}  # factors on the above
 PRIOR_TEXTS = 5.0
 PRIOR_UNMATCHED = 0.01
 MIN_SCORE = 0.3
 
-PATTERNS = [(kind, aimed, hedge) for kind, aimed in PLAIN for hedge in ("", "negated", "reported")]
-_NUMBER = {pattern: i for i, pattern in enumerate(PATTERNS)}
-_LETTERS = bytes(c if c >= 128 or chr(c).isalnum() else 32 for c in range(256)).lower()
-_CLAUSE_ENDS = re.compile(rb"[.!?;:\n\r]+")
-_APOSTROPHES = re.compile("'|’".encode())
+# A family of words is toxic if its labelled texts are so often toxic that this is many
+# standard deviations from chance, and if enough of them are.
+FAMILY_LETTERS = 4
+MIN_DEVIATIONS = 6.0
+MIN_TOXIC_SHARE = 0.3
+# Families are learned from about this many labelled texts at most.
+MAX_LEARNED = 50_000
 
+Symbol = tuple[str, str]  # kind of word, hedge
+Pattern = tuple[str, bool, str]  # kind, aimed at someone, hedge
+PATTERNS: list[Pattern] = [(kind, aimed, hedge) for kind in PRIORS for aimed in (False, True) for hedge in HEDGES]
+_OTHER: Symbol = ("other", "")
+_LETTERS = bytes(c if c >= 128 or chr(c).isalnum() else 32 for c in range(256))
+_CLAUSE_ENDS = re.compile(r"[.!?;:\n\r]+")
 
-def prior(pattern: tuple[str, bool, str]) -> float:
+
+def prior(pattern: Pattern) -> float:
     kind, aimed, hedge = pattern
-    return PLAIN[kind, aimed] * HEDGED.get(hedge, 1.0)
+    return PRIORS[kind][aimed] * HEDGES[hedge]
+
+
+def words_of(text: str) -> list[str]:
+    """Lower-case runs of letters, digits and non-ASCII characters."""
+    return text.lower().encode().translate(_LETTERS).decode().split()
 
 
-def negation(state: int, symbol: tuple[str, str]) -> tuple[int, tuple[str, str]]:
+def negation(state: int, symbol: Symbol) -> tuple[int, Symbol]:
     """States 0-3: words left in which an insult or threat counts as negated."""
     kind, hedge = symbol
     if kind == "negation":
         return 3, symbol
-    return max(0, state - 1), (kind, "negated" if state and kind in ("insult", "threat") else hedge)
+    return max(0, state - 1), (kind, "negated" if state and kind in PRIORS else hedge)
 
 
-def reported_speech(state: bool, symbol: tuple[str, str]) -> tuple[bool, tuple[str, str]]:
+def reported_speech(state: bool, symbol: Symbol) -> tuple[bool, Symbol]:
     """After a verb of saying, the rest of the clause is someone else's speech."""
     kind, hedge = symbol
-    return state or kind == "report", (kind, hedge or ("reported" if state and kind in ("insult", "threat") else ""))
+    return state or kind == "report", (kind, hedge or ("reported" if state and kind in PRIORS else ""))
 
 
-def clause(state: tuple, symbol: tuple[str, str]) -> tuple[tuple, tuple | None]:
+def clause(state: tuple, symbol: Symbol) -> tuple[tuple, tuple | None]:
     """State: whether someone is addressed, and the strongest insult or threat so far."""
     aimed, strongest = state
     kind, hedge = symbol
-    if kind in ("insult", "threat"):
+    if kind in PRIORS:
         strongest = max(filter(None, (strongest, symbol)), key=lambda s: prior((s[0], True, s[1])))
     aimed = aimed or kind == "target"
     return (aimed, strongest), strongest and (strongest[0], aimed, strongest[1])
@@ -102,69 +122,135 @@ START = (0, False, (False, None))
 step = cache(compose(negation, reported_speech, clause))
 
 
-@cache
-def lexicon() -> dict[bytes, tuple[str, str]]:
-    return {word.encode(): (kind, "") for kind, words in WORDS.items() for word in words.split()}
-
-
-@cache
-def _triggers() -> frozenset[bytes]:
-    return frozenset(word for word, (kind, _) in lexicon().items() if kind in ("insult", "threat"))
+class Grammar:
+    """The composed machine over the fixed words and the learned families."""
 
+    def __init__(self, families: frozenset[str] = frozenset()):
+        self.families = families
+        self.lexicon = {word: (kind, "") for kind, words in WORDS.items() for word in words.split()}
+        self.triggers = frozenset(word for word, (kind, _) in self.lexicon.items() if kind in PRIORS)
 
-def clause_pattern(words: list[bytes]) -> tuple | None:
-    """The pattern a clause's words form, or None."""
-    symbols, state, pattern = lexicon(), START, None
-    for word in words:
-        state, pattern = step(state, symbols.get(word, ("other", "")))
-    return pattern
+    def symbol(self, word: str) -> Symbol:
+        slur = word not in self.lexicon and word[:FAMILY_LETTERS] in self.families
+        return ("slur", "") if slur else self.lexicon.get(word, _OTHER)
 
+    def clause_pattern(self, words: list[str]) -> Pattern | None:
+        state, pattern = START, None
+        for word in words:
+            state, pattern = step(state, self.symbol(word))
+        return pattern
 
-def text_patterns(text: bytes) -> int:
-    """The patterns among a text's clauses, as bits in the order of PATTERNS."""
-    if _triggers().isdisjoint(text.translate(_LETTERS).split()):
-        return 0
-    found = 0
-    for part in _CLAUSE_ENDS.split(_APOSTROPHES.sub(b"", text)):
-        words = part.translate(_LETTERS).split()
-        if not _triggers().isdisjoint(words) and (pattern := clause_pattern(words)):
-            found |= 1 << _NUMBER[pattern]
-    return found
+    def text_patterns(self, text: str) -> int:
+        """The patterns among a text's clauses: two bits each in the order of PATTERNS,
+        the first where one clause has it, the second where several do."""
+        words = words_of(text)
+        if self.triggers.isdisjoint(words) and self.families.isdisjoint({w[:FAMILY_LETTERS] for w in words}):
+            return 0
+        counts = Counter(self.clause_pattern(words_of(part)) for part in _CLAUSE_ENDS.split(text))
+        return sum((2 if counts[p] > 1 else 1) << 2 * i for i, p in enumerate(PATTERNS) if counts[p])
 
 
-def patterns(text_col: str) -> Column:
-    """Column of ``text_patterns`` of a text column."""
+def learn_families(texts: DataFrame, text_col: str, toxic_col: str, max_rows: int = MAX_LEARNED) -> frozenset[str]:
+    """First letters of the words that mark toxic texts; above ``max_rows``, from an even share.
 
-    @F.arrow_udf("int")
+    The copies of one toxic text lend weight to all its words. So families are chosen one
+    by one, the strongest first, and texts that a chosen one explains count no more.
+    """
+    labelled = texts.where(F.col(toxic_col).isNotNull()).select(
+        F.col(text_col).alias("text"), F.col(toxic_col).cast("int").alias("toxic")
+    )
+    share = max_rows / max(1, labelled.count())
+    digest = F.xxhash64("text")
+    if share < 1:
+        labelled = labelled.where(F.pmod(digest, F.lit(1_000_000)) < int(share * 1_000_000))
+    labelled = stored(labelled.dropDuplicates(["text"]), "labelled-texts")
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        texts, toxic = Counter(), Counter()
+        for batch in batches:
+            for text, label in zip(*(c.to_pylist() for c in batch.columns)):
+                families = {w[:FAMILY_LETTERS] for w in words_of(text or "") if len(w) >= FAMILY_LETTERS} | {""}
+                texts.update(families)
+                if label:
+                    toxic.update(families)
+        columns = [list(texts), list(texts.values()), [toxic[f] for f in texts]]
+        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["family", "n", "toxic"])
+
+    kinds = pa.string(), pa.int64(), pa.int64()
+    counts = stored(
+        labelled.mapInArrow(count, "family string, n long, toxic long")
+        .groupBy("family")
+        .agg(F.sum("n").alias("n"), F.sum("toxic").alias("toxic")),
+        "word-families",
+    )
+    everything = counts.where("family = ''").first()
+    if everything is None or everything["toxic"] in (0, everything["n"]):
+        return frozenset()
+    usual = everything["toxic"] / everything["n"]
+    expected, n, toxic = F.col("n") * usual, F.col("n"), F.col("toxic")
+    marked = counts.where(
+        (F.col("family") != "")
+        & (toxic - expected >= MIN_DEVIATIONS * F.sqrt(expected * (1 - usual)))
+        & (toxic >= MIN_TOXIC_SHARE * n)
+    )
+    candidates = frozenset(r["family"] for r in marked.select("family").collect())
+
+    @F.arrow_udf("array<string>")
+    def held(texts: pa.Array) -> pa.Array:
+        found = [sorted(candidates.intersection(w[:FAMILY_LETTERS] for w in words_of(t or ""))) for t in texts.to_pylist()]
+        return pa.array(found, pa.list_(pa.string()))
+
+    # One row per set of candidates, so no more than the texts learned from.
+    sets = labelled.select(held("text").alias("held"), "toxic").where(F.size("held") > 0).groupBy("held", "toxic").count()
+    return _strongest([(r["held"], r["toxic"], r["count"]) for r in sets.collect()], usual)
+
+
+def _strongest(texts: list[tuple[list[str], int, int]], usual: float) -> frozenset[str]:
+    """Choose families from (families held, toxic, number of such texts)."""
+    chosen = set()
+    while texts:
+        n, toxic = Counter(), Counter()
+        for held, label, count in texts:
+            for family in held:
+                n[family] += count
+                toxic[family] += count * label
+        deviations = {f: (toxic[f] - n[f] * usual) / math.sqrt(n[f] * usual * (1 - usual)) for f in n}
+        strong = [f for f in n if deviations[f] >= MIN_DEVIATIONS and toxic[f] >= MIN_TOXIC_SHARE * n[f]]
+        if not strong:
+            break
+        best = min(strong, key=lambda f: (-deviations[f], f))
+        chosen.add(best)
+        texts = [t for t in texts if best not in t[0]]
+    return frozenset(chosen)
+
+
+def patterns(text_col: str, grammar: Grammar) -> Column:
+    """Column of ``Grammar.text_patterns`` of a text column."""
+
+    @F.arrow_udf("long")
     def run(text: pa.Array) -> pa.Array:
-        return pa.array([text_patterns(t or b"") for t in text.cast(pa.binary()).to_pylist()], pa.int32())
+        return pa.array([grammar.text_patterns(t or "") for t in text.to_pylist()], pa.int64())
 
     return run(text_col)
 
 
-def fit_weights(found: DataFrame, pattern_col: str, toxic_col: str) -> tuple[list[float], float]:
-    """Weight of each pattern, and of no pattern, from rows of (patterns, toxic).
+def fit_weights(found: DataFrame, pattern_col: str, toxic_col: str) -> list[float]:
+    """Weight of each bit of ``patterns`` and, last, of no pattern, from labelled rows.
 
-    One aggregation over all rows; a dozen numbers reach the driver.
+    One aggregation over all rows; a few dozen numbers reach the driver.
     """
     bits, toxic = F.col(pattern_col), F.col(toxic_col)
-    has = [bits.bitwiseAND(1 << i) != 0 for i in range(len(PATTERNS))] + [bits == 0]
-    counts = found.where(toxic.isNotNull() & bits.isNotNull()).agg(
-        *[F.count_if(h) for h in has], *[F.count_if(h & (toxic == 1)) for h in has]
-    )
+    has = [bits.bitwiseAND(1 << i) != 0 for i in range(2 * len(PATTERNS))] + [bits == 0]
+    counts = found.where(toxic.isNotNull()).agg(*map(F.count_if, has), *[F.count_if(h & (toxic == 1)) for h in has])
     row = counts.first()
-    priors = [prior(p) for p in PATTERNS] + [PRIOR_UNMATCHED]
-    weights = [
-        (hits + PRIOR_TEXTS * p) / (n + PRIOR_TEXTS) for p, n, hits in zip(priors, row[: len(has)], row[len(has) :])
-    ]
-    return weights[:-1], weights[-1]
+    priors = [prior(p) for p in PATTERNS for _ in "12"] + [PRIOR_UNMATCHED]
+    return [(hits + PRIOR_TEXTS * p) / (n + PRIOR_TEXTS) for p, n, hits in zip(priors, row, row[len(has) :])]
 
 
-def score(pattern_col: Column, weights: tuple[list[float], float]) -> Column:
+def score(pattern_col: Column, weights: list[float]) -> Column:
     """Chance that at least one of the text's patterns is toxic, each by its own weight."""
-    by_pattern, unmatched = weights
-    clean = F.lit(1.0 - unmatched)
-    for i, weight in enumerate(by_pattern):
+    clean = F.lit(1.0 - weights[-1])
+    for i, weight in enumerate(weights[:-1]):
         clean = clean * F.when(pattern_col.bitwiseAND(1 << i) != 0, 1.0 - weight).otherwise(1.0)
     return F.lit(1.0) - clean
 
@@ -174,24 +260,25 @@ def learning_row(id_col: str = "doc_id") -> Column:
     return F.crc32(F.col(id_col).cast("string")) % 4 != 2
 
 
-def toxicity_weights(found: DataFrame, labels: DataFrame) -> tuple[list[float], float]:
-    """Weights from (doc_id, patterns) and the ``labels`` table's learning rows."""
+def document_patterns(docs: DataFrame, labels: DataFrame) -> tuple[DataFrame, Grammar, list[float]]:
+    """Learn from the labels' learning rows: the patterns of every document, the grammar
+    that found them, and the patterns' weights."""
     toxic = labels.where(learning_row()).select("doc_id", "toxic")
-    return fit_weights(found.join(toxic, "doc_id"), "patterns", "toxic")
+    grammar = Grammar(learn_families(docs.join(toxic, "doc_id"), "text", "toxic"))
+    found = stored(docs.select("doc_id", patterns("text", grammar).alias("patterns")), "clause-patterns")
+    return found, grammar, fit_weights(found.join(toxic, "doc_id"), "patterns", "toxic")
 
 
 def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
     """(doc_id, held_out, score, predicted) for every row of ``documents``."""
-    docs = table(spark, base_dir, "documents")
-    found = stored(docs.select("doc_id", patterns("text").alias("patterns")), "clause-patterns")
-    weights = toxicity_weights(found, table(spark, base_dir, "labels"))
-    return found.select("doc_id", (~learning_row()).alias("held_out"), score(F.col("patterns"), weights).alias("score")).withColumn(
-        "predicted", (F.col("score") >= MIN_SCORE).cast("int")
+    found, _, weights = document_patterns(table(spark, base_dir, "documents"), table(spark, base_dir, "labels"))
+    scored = found.select(
+        "doc_id", (~learning_row()).alias("held_out"), score(F.col("patterns"), weights).alias("score")
     )
+    return scored.withColumn("predicted", (F.col("score") >= MIN_SCORE).cast("int"))
 
 
 def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows of a documents table that score below MIN_SCORE."""
-    found = stored(docs.select("doc_id", patterns("text").alias("patterns")), "clause-patterns")
-    weights = toxicity_weights(found, labels)
-    return docs.where(score(patterns("text"), weights) < MIN_SCORE)
+    _, grammar, weights = document_patterns(docs, labels)
+    return docs.where(score(patterns("text", grammar), weights) < MIN_SCORE)
