@@ -42,7 +42,7 @@ TEMPLATES = {
         software and associated documentation files, to deal in the software without restriction""",
     "mpl-2.0": "This source code form is subject to the terms of the Mozilla Public License, v. 2.0",
 }
-MIN_CONTAINED = 0.85
+MIN_CONTAINED = 0.9
 
 _WORD_BYTES = bytes(c if c >= 128 or chr(c).isalnum() else 32 for c in range(256)).lower()
 

@@ -76,8 +76,8 @@ def prior(pattern: Pattern) -> float:
 
 
 def words_of(text: str) -> list[str]:
-    """Lower-case runs of letters, digits and non-ASCII characters."""
-    return text.lower().encode().translate(_LETTERS).decode().split()
+    """Lower-case runs of letters, digits and non-ASCII characters, apostrophes left out."""
+    return text.lower().replace("'", "").replace("’", "").encode().translate(_LETTERS).decode().split()
 
 
 def negation(state: int, symbol: Symbol) -> tuple[int, Symbol]:
