@@ -27,6 +27,9 @@ from lexispark.sources.tables import Lexicon, entry_bytes
 
 RULES = ("all", "first")
 
+# Tasks that share a popular key of a stream whose word lists are too large to broadcast.
+STREAM_SALTS = 16
+
 HIT_TYPE = T.StructType(
     [
         T.StructField("match_rule", T.StringType()),
@@ -174,8 +177,11 @@ def tally(
         joined = keys.join(F.broadcast(dictionary), key_col, "left")
         weight = F.lit(1).cast("long")
     elif keys.isStreaming:
-        # A stream cannot aggregate before a join, so large lists are joined per token.
-        joined = keys.join(dictionary, key_col, "left")
+        # A stream cannot aggregate before a join, so large lists are joined per token,
+        # and each key's tokens are dealt to several tasks.
+        salts = F.explode(F.sequence(F.lit(0), F.lit(STREAM_SALTS - 1)))
+        salted = keys.withColumn("_salt", F.floor(F.rand(seed=1) * STREAM_SALTS).cast("int"))
+        joined = salted.join(dictionary.withColumn("_salt", salts), [key_col, "_salt"], "left")
         weight = F.lit(1).cast("long")
     else:
         # Collapse repeated keys first, so a key holding a large share of the corpus is

@@ -1,4 +1,4 @@
-"""Decisions that depend on the size of the data: broadcast or shuffle, spread or not."""
+"""Decisions that depend on the size of the data: broadcast or shuffle, how many partitions."""
 
 from __future__ import annotations
 
@@ -28,15 +28,12 @@ def fits_broadcast(df: DataFrame, row_bytes: Column) -> bool:
     return estimated_bytes(df, row_bytes) <= max_broadcast_bytes(df)
 
 
+# Least number of partitions for the text work, for clusters whose tables have few large
+# row groups or unsplittable files. Unset, every input keeps the partitions it is read in.
+MIN_PARTITIONS_CONF = "lexispark.input.minPartitions"
+
+
 def spread(df: DataFrame) -> DataFrame:
-    """Spread a table read as fewer partitions than the cluster has cores.
-
-    A single large row group or an unsplittable compressed file is scanned by one task;
-    the per-row text work after it would then run on one core. Well-split inputs are
-    returned unchanged, so large corpora pay no extra shuffle.
-    """
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    """Deal a table read in too few partitions round-robin, if the session asks for it."""
+    wanted = int(df.sparkSession.conf.get(MIN_PARTITIONS_CONF, "0"))
+    return df.repartition(wanted) if wanted and df.rdd.getNumPartitions() < wanted else df

@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexispark.operators.matching import label_counts, regroup, tally
-from lexispark.operators.sizing import fits_broadcast
+from lexispark.operators.sizing import fits_broadcast, spread
 from lexispark.operators.tokens import token_keys
-from lexispark.plans.inputs import corpus_lines, load_lexicon, unique_lines
+from lexispark.plans.inputs import ROW, corpus_lines, load_lexicon, tally_once, with_row
 from lexispark.sources.tables import Lexicon, read_table
 
 SENTIMENT = "sentiment"
@@ -98,10 +98,19 @@ def match_rule_gap(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def _line_tallies(
+    spark: SparkSession, base_dir: str, lexicon: Lexicon, rule: str, group_cols: Sequence[str] = ()
+) -> DataFrame:
+    """The tally of each line_id, its re-delivered copies counted once."""
+    keep = ["line_id", *group_cols]
+    lines = with_row(read_table(spark, base_dir, "corpus_lines").select(*keep, "line"))
+    return tally_once(token_keys(spread(lines), "line", keep=[*keep, ROW]), lexicon, (rule,), "line_id", group_cols)
+
+
 def deduplicated_sentiment_first_match(spark: SparkSession, base_dir: str) -> DataFrame:
     """First-match sentiment totals with re-delivered lines (same line_id) counted once."""
     lexicon = load_lexicon(spark, base_dir, SENTIMENT)
-    return corpus_label_counts(unique_lines(spark, base_dir, "line"), lexicon, "first")
+    return regroup(_line_tallies(spark, base_dir, lexicon, "first"), []).select("label", "n")
 
 
 def file_label_counts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -118,8 +127,7 @@ def file_label_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 def line_label_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """All-match sentiment hits per distinct corpus line, for line-level inspection."""
     lexicon = load_lexicon(spark, base_dir, SENTIMENT)
-    lines = unique_lines(spark, base_dir, "file_path", "line_no", "line")
-    counts = corpus_label_counts(lines, lexicon, "all", ["line_id", "file_path", "line_no"])
+    counts = _line_tallies(spark, base_dir, lexicon, "all", ["file_path", "line_no"])
     return counts.select("line_id", "file_path", "line_no", "label", "n")
 
 
@@ -157,3 +165,16 @@ def civic_counts_by_collection(spark: SparkSession, base_dir: str) -> DataFrame:
     per_file = tally(token_keys(lines, "line", keep=["file_path"]), lexicon, ("first",), ["file_path"])
     files = read_table(spark, base_dir, "corpus_files")
     return regroup(with_collection(per_file, files), ["corpus"]).select("corpus", "label", "n")
+
+
+def topic_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """(topic, label, n): first-match sentiment counts over the lines that mention a topic.
+
+    Lines are read once and tallied with both lexicons; a line's few tallies, not its
+    text, are then joined with themselves by line.
+    """
+    lines = with_row(read_table(spark, base_dir, "corpus_lines").select("line"))
+    keys = token_keys(spread(lines), "line", keep=[ROW])
+    topics = tally(keys, load_lexicon(spark, base_dir, TOPICS), ("all",), [ROW]).select(ROW, F.col("label").alias("topic"))
+    per_line = tally(keys, load_lexicon(spark, base_dir, SENTIMENT), ("first",), [ROW])
+    return regroup(per_line.join(topics, ROW), ["topic"]).select("topic", "label", "n")

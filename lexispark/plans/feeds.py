@@ -1,26 +1,26 @@
 """Label counts over tables whose text column holds whole messages or documents.
 
 Texts are cut into lines as if each were a small file, then counted exactly like
-corpus lines. Posts are re-delivered by the feed as exact copies, so every post
-analysis first keeps one row per ``post_id``, dropping copies map-side before the
-shuffle; all groupings are partially aggregated before their shuffle, so a very busy
-author, a frequent hashtag or a much re-delivered post is never collected into one
-task.
+corpus lines. Posts are re-delivered by the feed as exact copies, so every post analysis
+counts each delivery and keeps one count per ``post_id``. All groupings are partially
+aggregated before their shuffle, so a very busy author, a frequent hashtag or a much
+re-delivered post is never collected into one task.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexispark.functions.text import utc_day
 from lexispark.operators.matching import label_counts, regroup, tally
+from lexispark.operators.sizing import spread
 from lexispark.operators.tokens import text_to_lines, token_keys
 from lexispark.plans.corpus_counts import SENTIMENT, TOPICS
-from lexispark.plans.inputs import load_lexicon, text_table, unique_posts
-from lexispark.sources.tables import Lexicon
+from lexispark.plans.inputs import ROW, load_lexicon, tally_once, text_table, with_row
+from lexispark.sources.tables import Lexicon, read_table
 
 MODERATION = "moderation"
 
@@ -38,11 +38,33 @@ def text_label_counts(
     return label_counts(text_keys(df, text_col, group_cols), lexicon, rule, group_cols)
 
 
+def _post_tallies(
+    spark: SparkSession,
+    base_dir: str,
+    lexicon_name: str,
+    rule: str,
+    group_cols: Sequence[str] = (),
+    derived: Mapping[str, Column] | None = None,
+    where: Column | None = None,
+) -> DataFrame:
+    """The tally of each post and its groups, re-delivered copies counted once.
+
+    ``derived`` adds grouping columns computed from the post's own.
+    """
+    posts = with_row(read_table(spark, base_dir, "posts"))
+    posts = posts.withColumns(dict(derived or {})) if where is None else posts.where(where)
+    groups = list(dict.fromkeys(["post_id", *group_cols, *(derived or {})]))
+    keys = text_keys(spread(posts.select(*groups, ROW, "text")), "text", [*groups, ROW])
+    return tally_once(keys, load_lexicon(spark, base_dir, lexicon_name), (rule,), "post_id", groups)
+
+
 def _post_counts(
-    spark: SparkSession, base_dir: str, lexicon_name: str, rule: str, group_cols: Sequence[str] = ()
+    spark: SparkSession, base_dir: str, lexicon_name: str, rule: str, group_cols: Sequence[str] = (), **options
 ) -> DataFrame:
-    posts = unique_posts(spark, base_dir, *group_cols, "text")
-    return text_label_counts(posts, load_lexicon(spark, base_dir, lexicon_name), rule, group_cols)
+    """(group..., label, n) over the post feed, each post counted once."""
+    tallies = _post_tallies(spark, base_dir, lexicon_name, rule, group_cols, **options)
+    groups = [*group_cols, *options.get("derived", {})]
+    return regroup(tallies, groups).select(*groups, "label", "n")
 
 
 def post_sentiment_first_match(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -73,11 +95,19 @@ def post_lang_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
 def daily_post_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
     """First-match sentiment counts per UTC day of posting (event time, so late
     deliveries count on the day they were posted)."""
-    posts = unique_posts(spark, base_dir, "posted_at", "text").select(
-        utc_day("posted_at").alias("posted_day"), "text"
-    )
-    lexicon = load_lexicon(spark, base_dir, SENTIMENT)
-    return text_label_counts(posts, lexicon, "first", ["posted_day"])
+    return _post_counts(spark, base_dir, SENTIMENT, "first", derived={"posted_day": utc_day("posted_at")})
+
+
+def weekly_author_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """First-match sentiment counts per author and ISO week of posting (its Monday)."""
+    week = {"week_start": F.trunc(utc_day("posted_at"), "week")}
+    return _post_counts(spark, base_dir, SENTIMENT, "first", ["author_id"], derived=week)
+
+
+def post_reply_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """First-match sentiment of the direct replies to each post, known or not."""
+    replies = F.col("reply_to_post_id").isNotNull()
+    return _post_counts(spark, base_dir, SENTIMENT, "first", ["reply_to_post_id"], where=replies)
 
 
 def hashtag_topic_counts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -88,32 +118,23 @@ def hashtag_topic_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     copied to its hashtags and summed again, so long posts with many tags are not
     multiplied token by token.
     """
-    posts = unique_posts(spark, base_dir, "hashtags", "text").select(
-        "post_id", F.array_compact(F.array_distinct("hashtags")).alias("tags"), "text"
-    )
-    lexicon = load_lexicon(spark, base_dir, TOPICS)
-    per_post = tally(text_keys(posts, "text", ["post_id", "tags"]), lexicon, ("first",), ["post_id", "tags"])
+    tags = {"tags": F.array_compact(F.array_distinct("hashtags"))}
+    per_post = _post_tallies(spark, base_dir, TOPICS, "first", derived=tags)
     per_tag = per_post.select(F.explode("tags").alias("hashtag"), "match_rule", "lexicon", "label", "n", "priority")
     return regroup(per_tag, ["hashtag"]).select("hashtag", "label", "n")
 
 
-def moderation_flags(posts: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """(post_id, author_id, posted_at, hits, labels) for posts with all-match hits:
-    total hits and the distinct labels hit, in ascending priority."""
+def moderation_flagged_posts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """(post_id, author_id, posted_at, hits, labels) of posts that hit the moderation
+    lists: total hits, and the distinct labels hit in ascending priority."""
     cols = ["post_id", "author_id", "posted_at"]
-    per_label = tally(text_keys(posts, "text", cols), lexicon, ("all",), cols)
+    per_label = _post_tallies(spark, base_dir, MODERATION, "all", cols)
     return per_label.groupBy(*cols).agg(
         F.sum("n").alias("hits"),
         F.array_sort(F.collect_list(F.struct("priority", "label"))).alias("_labels"),
     ).select(*cols, F.col("hits").cast("long").alias("hits"), F.col("_labels.label").alias("labels"))
 
 
-def moderation_flagged_posts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Posts whose text hits the moderation lists, with hit counts and labels hit."""
-    posts = unique_posts(spark, base_dir, "author_id", "posted_at", "text")
-    return moderation_flags(posts, load_lexicon(spark, base_dir, MODERATION))
-
-
 def document_sentiment_first_match(spark: SparkSession, base_dir: str) -> DataFrame:
     """First-match sentiment totals over the lines of the ``documents`` text column."""
     docs = text_table(spark, base_dir, "documents", "text")
@@ -136,3 +157,28 @@ def document_topic_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """First-match topic counts per document of the ``documents`` table: its topic profile."""
     docs = text_table(spark, base_dir, "documents", "doc_id", "text")
     return text_label_counts(docs, load_lexicon(spark, base_dir, TOPICS), "first", ["doc_id"])
+
+
+def moderation_list_agreement(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How well each moderation list, and all together (label null), find the documents
+    that people labelled toxic: counts of right and wrong flags, precision and recall."""
+    lexicon = load_lexicon(spark, base_dir, MODERATION)
+    judged = read_table(spark, base_dir, "labels").where("toxic in (0, 1)").select("doc_id", "toxic")
+    docs = text_table(spark, base_dir, "documents", "doc_id", "text")
+    flags = tally(text_keys(docs, "text", ["doc_id"]), lexicon, ("all",), ["doc_id"]).select("doc_id", "label")
+    judged = judged.join(docs.select("doc_id"), "doc_id")
+    flagged = flags.unionByName(flags.select("doc_id", F.lit(None).cast("string").alias("label")).distinct()).join(judged, "doc_id")
+    hits = flagged.groupBy("label").agg(F.count_if(F.col("toxic") == 1).alias("tp"), F.count_if(F.col("toxic") == 0).alias("fp"))
+    labels = read_table(spark, base_dir, "word_lists").where(F.col("lexicon") == MODERATION).select("label").distinct()
+    labels = labels.unionByName(labels.select(F.lit(None).cast("string").alias("label")).distinct())
+    totals = judged.agg(F.count_if(F.col("toxic") == 1).alias("toxic"), F.count_if(F.col("toxic") == 0).alias("clean")).first()
+    tp, fp = F.coalesce("tp", F.lit(0)), F.coalesce("fp", F.lit(0))
+    return labels.join(hits, labels["label"].eqNullSafe(hits["label"]), "left").select(
+        labels["label"],
+        tp.alias("true_positives"),
+        fp.alias("false_positives"),
+        (F.lit(totals["toxic"]) - tp).alias("false_negatives"),
+        (F.lit(totals["clean"]) - fp).alias("true_negatives"),
+        F.try_divide(tp, tp + fp).alias("precision"),
+        F.try_divide(tp, F.lit(totals["toxic"])).alias("recall"),
+    )

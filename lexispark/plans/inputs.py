@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexispark.operators.sizing import fits_broadcast, spread
+from lexispark.operators.matching import tally
+from lexispark.operators.sizing import spread
 from lexispark.sources.tables import Lexicon, lexicon_from_tables, read_table
 
 
@@ -18,44 +21,38 @@ def load_lexicon(spark: SparkSession, base_dir: str, *names: str) -> Lexicon:
 
 
 def corpus_lines(spark: SparkSession, base_dir: str, *cols: str) -> DataFrame:
-    """The ``corpus_lines`` table, pruned to ``cols`` and spread over the cluster's cores."""
+    """The ``corpus_lines`` table, pruned to ``cols``."""
     df = read_table(spark, base_dir, "corpus_lines")
     return spread(df.select(*(cols or df.columns)))
 
 
-def drop_copies(df: DataFrame, id_col: str) -> DataFrame:
-    """One row per ``id_col`` of a table whose rows sharing an id are exact copies.
+ROW = "_row"
 
-    Only repeated ids need de-duplication. They are found by counting the id column
-    alone (a few bytes a row, partially aggregated before its shuffle, so an id repeated
-    very many times is one row per task). When the set of repeated ids is small enough
-    to broadcast, rows whose id occurs once pass through without any shuffle and only
-    the repeated rows go through a distinct; otherwise every row goes through a
-    distinct, which also drops copies inside each task before its shuffle.
-    """
-    repeated = df.groupBy(id_col).count().where(F.col("count") > 1).select(id_col)
-    if fits_broadcast(repeated, F.lit(48)):
-        repeated = F.broadcast(repeated)
-        once = df.join(repeated, id_col, "left_anti")
-        copies = df.join(repeated, id_col, "left_semi").distinct()
-        return once.unionByName(copies)
-    return df.distinct()
 
+def with_row(df: DataFrame) -> DataFrame:
+    """Number the rows as they are read, to tell the copies of a re-delivered row apart."""
+    return df.withColumn(ROW, F.monotonically_increasing_id())
 
-def unique_lines(spark: SparkSession, base_dir: str, *cols: str) -> DataFrame:
-    """``corpus_lines`` with re-delivered copies dropped: one row per ``line_id``."""
-    cols = tuple(dict.fromkeys(("line_id",) + cols))
-    return drop_copies(spread(read_table(spark, base_dir, "corpus_lines").select(*cols)), "line_id")
 
+def tally_once(
+    keys: DataFrame, lexicon: Lexicon, rules: Sequence[str], id_col: str, group_cols: Sequence[str] = ()
+) -> DataFrame:
+    """The tally of tokens whose rows may have been delivered several times, by (id, groups).
 
-def unique_posts(spark: SparkSession, base_dir: str, *cols: str) -> DataFrame:
-    """``posts`` with re-delivered copies dropped: one row per ``post_id``."""
-    cols = tuple(dict.fromkeys(("post_id",) + cols))
-    return drop_copies(spread(read_table(spark, base_dir, "posts").select(*cols)), "post_id")
+    ``keys`` carries ``id_col``, the number of ``with_row`` and the groups. Copies are
+    exact, so each has the same tally, and one of them is kept. Texts are read once and
+    never shuffled to find copies; a row delivered very often is a few counts a task.
+    Ids must not be null.
+    """
+    groups = list(dict.fromkeys([id_col, *group_cols]))
+    per_row = tally(keys, lexicon, rules, [*groups, ROW])
+    return per_row.groupBy(*groups, "match_rule", "lexicon", "label").agg(
+        F.max("n").alias("n"), F.max("priority").alias("priority")
+    )
 
 
 def text_table(spark: SparkSession, base_dir: str, name: str, *cols: str) -> DataFrame:
-    """A table with a text column, pruned to ``cols`` and spread over the cores."""
+    """A table with a text column, pruned to ``cols``."""
     df = read_table(spark, base_dir, name)
     return spread(df.select(*(cols or df.columns)))
 

@@ -81,19 +81,14 @@ def corpus_token_stats(spark: SparkSession, base_dir: str) -> DataFrame:
 def unmatched_tokens_of(tokens: DataFrame, lexicon: Lexicon) -> DataFrame:
     """(token, occurrences): distinct token values, exact strings, that match no entry.
 
-    The anti-join runs against the broadcast list keys inside the scan stage; the
-    count per token is partially aggregated before its shuffle, so a frequent token is
-    a handful of rows by the time it leaves its tasks.
+    Tokens are counted first, partially within their tasks; each distinct one is then
+    folded and looked up in the lists once.
     """
     list_keys = keyed_entries(lexicon).select("key").distinct()
     if lexicon_fits_broadcast(lexicon):
         list_keys = F.broadcast(list_keys)
-    keyed = tokens.select("token", match_key("token").alias("key"))
-    return (
-        keyed.join(list_keys, "key", "left_anti")
-        .groupBy("token")
-        .agg(F.count(F.lit(1)).alias("occurrences"))
-    )
+    counted = tokens.where(F.col("token").isNotNull()).groupBy("token").agg(F.count(F.lit(1)).alias("occurrences"))
+    return counted.withColumn("key", match_key("token")).join(list_keys, "key", "left_anti").drop("key")
 
 
 def unmatched_token_counts(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """Fresh folders on the cluster's shared storage, for outputs a job reads back.
 
 The shared location is the checkpoint folder the cluster configures
-(``spark.checkpoint.dir``); executors and the driver all see it, unlike a machine-local
-temporary folder. Folders made here are never removed by this library.
+(``spark.checkpoint.dir``), or else its warehouse; executors and the driver all see them,
+unlike a machine-local temporary folder. Folders made here are never removed by this library.
 """
 
 from __future__ import annotations
@@ -13,11 +13,9 @@ from pyspark.sql import SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder; raises when the cluster names none."""
+    """The session's checkpoint folder, or its warehouse where none is configured."""
     root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        raise RuntimeError("set spark.checkpoint.dir to a folder on storage shared by all executors")
-    return root.rstrip("/")
+    return (root or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
 
 
 def fresh_folder(spark: SparkSession, name: str) -> str:

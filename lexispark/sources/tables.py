@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lexispark.operators.sizing import max_broadcast_bytes
+
 BYTE_ORDER_MARK = "\ufeff"
 
 LEXICON_SCHEMA = T.StructType(
@@ -91,79 +93,41 @@ class Lexicon:
         )
 
 
-# Largest list catalog (one row per list file) attached to entries as a literal lookup;
-# larger catalogs are joined instead.
-MAX_INLINE_CATALOG = 10_000
-
-
 def lexicon_from_tables(word_lists: DataFrame, word_list_lines: DataFrame) -> Lexicon:
     """Word lists as their catalog table and line table hold them.
 
     ``word_lists`` has one row per list file (list_file, lexicon, label, priority);
-    ``word_list_lines`` one row per line of each file (list_file, entry_no, entry).
-    Entries are kept verbatim, except that a byte-order mark opening a file is dropped,
-    as a text reader drops it.
-
-    The catalog is configuration, one row per list file: it is read once, and when it
-    has at most ``MAX_INLINE_CATALOG`` rows its columns are attached to the entries by a
-    literal lookup on ``list_file``, so building the lexicon needs no join. The size of
-    each lexicon's entries is summed per list file in one small job, for the decision
-    whether the lists may be broadcast.
+    ``word_list_lines`` one row per line of each file (list_file, entry_no, entry). A file
+    may serve several lexicons. Entries are kept verbatim, except that a byte-order mark
+    opening a file is dropped, as a text reader drops it.
+
+    One small job finds each lexicon's fallback label, the size of its entries and the
+    size of the catalog, which decides whether the catalog is broadcast to the entries.
     """
     catalog = word_lists.select("list_file", "lexicon", "label", F.col("priority").cast("int"))
     lines = word_list_lines.select("list_file", F.col("entry_no").cast("long"), "entry")
-    rows, per_file = _catalog_and_sizes(catalog, lines)
+    per_file = lines.groupBy("list_file").agg(F.sum(entry_bytes("entry")).alias("bytes"))
+    row_bytes = F.octet_length("list_file") + F.octet_length("lexicon") + F.octet_length("label") + F.lit(96)
+    summary = (
+        catalog.join(per_file, "list_file", "left")
+        .groupBy("lexicon")
+        .agg(F.max_by("label", "priority").alias("fallback"), F.sum("bytes").alias("bytes"), F.sum(row_bytes).alias("catalog"))
+        .orderBy("lexicon")
+        .collect()
+    )
+    if sum(r["catalog"] for r in summary) <= max_broadcast_bytes(catalog):
+        catalog = F.broadcast(catalog)
     term = (
         F.when((F.col("entry_no") == 1) & F.col("entry").startswith(BYTE_ORDER_MARK), F.expr("substring(entry, 2)"))
         .otherwise(F.col("entry"))
         .alias("term")
     )
-    if rows is not None:
-        entries = _attach_inline(lines, rows).select("lexicon", "label", "priority", "entry_no", term)
-    else:
-        entries = lines.join(catalog, "list_file").select("lexicon", "label", "priority", "entry_no", term)
-    fallbacks, sizes = _catalog_summary(catalog, lines, rows, per_file)
-    return Lexicon(entries, fallbacks, sizes)
-
-
-def _catalog_and_sizes(catalog: DataFrame, lines: DataFrame):
-    """One small job: the catalog rows (None when there are more than
-    ``MAX_INLINE_CATALOG``) and the estimated entry bytes of every list file."""
-    cols = ["list_file", "lexicon", "label", "priority", "bytes"]
-    listed = catalog.limit(MAX_INLINE_CATALOG + 1).select(
-        "list_file", "lexicon", "label", "priority", F.lit(None).cast("long").alias("bytes")
-    )
-    sized = lines.groupBy("list_file").agg(F.sum(entry_bytes("entry")).alias("bytes")).limit(MAX_INLINE_CATALOG + 1).select(
-        "list_file",
-        F.lit(None).cast("string").alias("lexicon"),
-        F.lit(None).cast("string").alias("label"),
-        F.lit(None).cast("int").alias("priority"),
-        "bytes",
-    )
-    collected = listed.select(*cols).unionByName(sized.select(*cols)).collect()
-    rows = [r for r in collected if r["bytes"] is None]
-    per_file = {r["list_file"]: int(r["bytes"]) for r in collected if r["bytes"] is not None}
-    if len(rows) > MAX_INLINE_CATALOG or len(per_file) > MAX_INLINE_CATALOG:
-        return None, None
-    return rows, per_file
-
-
-def _attach_inline(lines: DataFrame, rows) -> DataFrame:
-    """Add lexicon, label and priority to list lines from collected catalog rows."""
-    def lookup(field: str, cast: str) -> Column:
-        mapping = F.create_map(*[x for r in rows for x in (F.lit(r["list_file"]), F.lit(r[field]))])
-        return mapping[F.col("list_file")].cast(cast).alias(field)
-
-    if not rows:
-        return lines.where(F.lit(False)).select(
-            "list_file", "entry_no", "entry",
-            F.lit(None).cast("string").alias("lexicon"), F.lit(None).cast("string").alias("label"),
-            F.lit(None).cast("int").alias("priority"),
-        )
-    attached = lines.select(
-        "list_file", "entry_no", "entry", lookup("lexicon", "string"), lookup("label", "string"), lookup("priority", "int")
+    entries = lines.join(catalog, "list_file").select("lexicon", "label", "priority", "entry_no", term)
+    return Lexicon(
+        entries,
+        tuple((r["lexicon"], r["fallback"]) for r in summary),
+        tuple((r["lexicon"], int(r["bytes"] or 0)) for r in summary),
     )
-    return attached.where(F.col("lexicon").isNotNull())
 
 
 def entry_bytes(term: str = "term") -> Column:
@@ -171,32 +135,6 @@ def entry_bytes(term: str = "term") -> Column:
     return F.coalesce(F.octet_length(term), F.lit(0)) * 2 + F.lit(96)
 
 
-def _catalog_summary(catalog: DataFrame, lines: DataFrame, rows=None, per_file=None):
-    """Per lexicon: its fallback label (largest priority) and the estimated size of its
-    entries, from the collected catalog rows and per-file sizes when given, else from
-    one aggregation over the catalog and the lines; one row per lexicon either way."""
-    if rows is None:
-        sized = lines.join(catalog, "list_file").groupBy("lexicon").agg(
-            F.sum(entry_bytes("entry")).alias("bytes")
-        )
-        labels = catalog.groupBy("lexicon").agg(F.max_by("label", "priority").alias("fallback"))
-        summary = labels.join(sized, "lexicon", "left").collect()
-        out = sorted(summary, key=lambda r: r["lexicon"])
-        return (
-            tuple((r["lexicon"], r["fallback"]) for r in out),
-            tuple((r["lexicon"], int(r["bytes"] or 0)) for r in out),
-        )
-    fallback: dict[str, tuple[int, str]] = {}
-    size: dict[str, int] = {}
-    for r in rows:
-        name = r["lexicon"]
-        if name not in fallback or r["priority"] > fallback[name][0]:
-            fallback[name] = (r["priority"], r["label"])
-        size[name] = size.get(name, 0) + per_file.get(r["list_file"], 0)
-    names = sorted(fallback)
-    return tuple((n, fallback[n][1]) for n in names), tuple((n, size[n]) for n in names)
-
-
 def lexicon_from_lists(
     spark: SparkSession, lists: Mapping[str, Mapping[str, Sequence[str]]]
 ) -> Lexicon:

@@ -4,21 +4,22 @@ Corpus lines or posts arrive as Parquet files in a folder. Each micro-batch is
 tokenized and tallied against the static word lists (a stream-static broadcast join),
 and the tallies are kept by a streaming aggregation whose state lives in the query's
 checkpoint, so a query stopped at any point and restarted from its checkpoint neither
-loses nor double counts a row. Re-delivered posts are dropped with streaming
+loses nor double counts a row. Running totals drop re-delivered posts with streaming
 de-duplication on ``post_id``, which keeps every id seen so far in the state store
-(configure the RocksDB state store provider for large feeds). Sinks are written with
-``foreachBatch`` so that a replayed micro-batch rewrites exactly what it wrote before:
-
-* running totals (a few rows per label) are rewritten whole each batch;
-* upsert tables get one folder per micro-batch holding the rows that changed in it,
-  and readers take each key's row from the latest batch;
-* the de-duplicated feed table gets one folder per micro-batch holding the posts new
-  in it, so the table is the union of those folders.
+(configure the RocksDB state store provider for large feeds).
+
+Sinks are versioned tables: each micro-batch is committed once, under the name of its
+stream, so a replayed batch changes nothing and a reader never meets a half-written one.
+
+* Running totals (a few rows per label) replace the table with each batch.
+* Upsert tables get the rows that changed in a batch, and readers take each key's latest.
+  A stream started anew counts from its start and replaces what an earlier one stored.
+* The de-duplicated feed table gets the posts whose ids it doesn't hold yet.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -28,14 +29,19 @@ from pyspark.sql.streaming import StreamingQuery
 from lexispark.functions.text import utc_day
 from lexispark.operators.matching import tally
 from lexispark.operators.tokens import text_to_lines, token_keys
+from lexispark.plans.tables import COUNTS_SCHEMA, VersionedTable
 from lexispark.sources.tables import Lexicon
 
-BATCH_COL = "batch_id"
+# Versions that may be added to an upsert table before it is written whole again.
+MAX_ADDED = 50
 
 
-def read_feed(spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int = 1) -> DataFrame:
+def read_feed(
+    spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int | None = None
+) -> DataFrame:
     """A stream of the Parquet files arriving in ``path``, read with a declared schema."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    reader = spark.readStream.schema(schema)
+    return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(path)
 
 
 def line_keys(lines: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
@@ -50,18 +56,15 @@ def post_keys(posts: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
     return token_keys(lines, "line", keep=list(group_cols))
 
 
-def _overwrite(path: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
-
-    return write
-
-
-def _batch_folder(path: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/{BATCH_COL}={batch_id}")
-
-    return write
+def _start(rows: DataFrame, mode: str, checkpoint_path: str, write: Callable[[DataFrame, str], None]) -> StreamingQuery:
+    """Run ``write`` with each micro-batch and a name that is the same when it is replayed."""
+    return (
+        rows.writeStream.outputMode(mode)
+        .option("checkpointLocation", checkpoint_path)
+        .foreachBatch(lambda batch, number: write(batch, f"{checkpoint_path}#{number}"))
+        .trigger(availableNow=True)
+        .start()
+    )
 
 
 def run_totals(
@@ -72,16 +75,15 @@ def run_totals(
     checkpoint_path: str,
     group_cols: Sequence[str] = (),
 ) -> StreamingQuery:
-    """Keep (group..., label, n) of one lexicon current in ``sink_path``; the whole
-    (small) result is rewritten after every micro-batch."""
+    """Keep (group..., label, n) of one lexicon current in the table at ``sink_path``."""
     counts = tally(keys, lexicon, (rule,), group_cols).select(*group_cols, "label", "n")
-    return (
-        counts.writeStream.outputMode("complete")
-        .option("checkpointLocation", checkpoint_path)
-        .foreachBatch(_overwrite(sink_path))
-        .trigger(availableNow=True)
-        .start()
-    )
+    table = VersionedTable(counts.sparkSession, sink_path, counts.schema)
+    return _start(counts, "complete", checkpoint_path, lambda rows, name: table.commit(name, rows, whole=True))
+
+
+def read_totals(spark: SparkSession, sink_path: str, schema: T.StructType | str = COUNTS_SCHEMA) -> DataFrame:
+    """The latest totals; ``schema`` names their groups, if they have any."""
+    return VersionedTable(spark, sink_path, schema).read().drop("version")
 
 
 def run_upserts(
@@ -95,37 +97,42 @@ def run_upserts(
     """Upsert the (group..., label, n) rows that changed in each micro-batch into the
     table at ``table_path``, keyed by the group columns and label."""
     counts = tally(keys, lexicon, (rule,), group_cols).select(*group_cols, "label", "n")
-    return (
-        counts.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint_path)
-        .foreachBatch(_batch_folder(table_path))
-        .trigger(availableNow=True)
-        .start()
-    )
+    table = VersionedTable(counts.sparkSession, table_path, counts.schema)
+
+    def write(rows: DataFrame, name: str) -> None:
+        if table.commit(name, rows) and len(commits := table.commits()) > MAX_ADDED:
+            table.commit(f"all up to {commits[-1][1]}", _latest(table, [*group_cols, "label"]), whole=True)
+
+    return _start(counts, "update", checkpoint_path, write)
+
 
+def _latest(table: VersionedTable, key_cols: Sequence[str]) -> DataFrame:
+    latest = Window.partitionBy(*key_cols).orderBy(F.desc("version"))
+    return table.read().withColumn("_rank", F.row_number().over(latest)).where("_rank = 1").drop("_rank", "version")
 
-def read_upserted(spark: SparkSession, table_path: str, key_cols: Sequence[str]) -> DataFrame:
-    """The current rows of an upsert table: for each key, the row of the latest batch."""
-    rows = spark.read.parquet(table_path)
-    latest = Window.partitionBy(*key_cols).orderBy(F.col(BATCH_COL).desc())
-    return rows.withColumn("_rank", F.row_number().over(latest)).where(F.col("_rank") == 1).drop("_rank", BATCH_COL)
+
+def read_upserted(spark: SparkSession, table_path: str, schema: T.StructType | str) -> DataFrame:
+    """The current rows of an upsert table: for each key, all columns but ``n``, the latest."""
+    table = VersionedTable(spark, table_path, schema)
+    return _latest(table, [c for c in table.schema.fieldNames() if c != "n"])
 
 
 def run_feed_table(posts: DataFrame, table_path: str, checkpoint_path: str) -> StreamingQuery:
-    """Store each post of the feed once: new post_ids of every micro-batch are written
-    to that batch's folder of the table."""
-    return (
-        posts.dropDuplicates(["post_id"])
-        .writeStream.option("checkpointLocation", checkpoint_path)
-        .foreachBatch(_batch_folder(table_path))
-        .trigger(availableNow=True)
-        .start()
-    )
+    """Insert the posts of the feed whose ``post_id`` the table doesn't hold yet.
+
+    Only ids are read to find them, from whatever stream stored the posts.
+    """
+    table = VersionedTable(posts.sparkSession, table_path, posts.schema)
+
+    def write(rows: DataFrame, name: str) -> None:
+        table.commit(name, rows.dropDuplicates(["post_id"]).join(table.read().select("post_id"), "post_id", "left_anti"))
+
+    return _start(posts, "append", checkpoint_path, write)
 
 
 def read_feed_table(spark: SparkSession, table_path: str, schema: T.StructType) -> DataFrame:
     """The de-duplicated feed table with the feed's own columns."""
-    return spark.read.schema(schema).parquet(table_path).select(*schema.fieldNames())
+    return VersionedTable(spark, table_path, schema).read().select(*schema.fieldNames())
 
 
 def daily_keys(posts: DataFrame) -> DataFrame:

@@ -4,17 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from lexispark.operators.sizing import fits_broadcast, spread
+from lexispark.operators.sizing import MIN_PARTITIONS_CONF, fits_broadcast, spread
 from lexispark.sources.text_files import relative_paths
 
 
-def test_narrow_inputs_are_spread_and_wide_ones_kept(spark):
-    cores = spark.sparkContext.defaultParallelism
-    narrow = spark.range(1000).coalesce(1)
-    assert spread(narrow).rdd.getNumPartitions() == cores
-    wide = spark.range(1000).repartition(cores * 2)
-    assert spread(wide).rdd.getNumPartitions() == cores * 2
-    assert sorted(r.id for r in spread(narrow).collect()) == list(range(1000))
+def test_inputs_are_spread_only_on_request(spark):
+    narrow, wide = spark.range(1000, numPartitions=1), spark.range(1000, numPartitions=9)
+    assert spread(narrow).rdd.getNumPartitions() == 1
+    spark.conf.set(MIN_PARTITIONS_CONF, "8")
+    try:
+        assert [spread(df).rdd.getNumPartitions() for df in (narrow, wide)] == [8, 9]
+        assert sorted(r.id for r in spread(narrow).collect()) == list(range(1000))
+    finally:
+        spark.conf.unset(MIN_PARTITIONS_CONF)
 
 
 def test_broadcast_check_uses_the_configured_limit(spark):

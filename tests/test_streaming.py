@@ -15,6 +15,9 @@ LINE_SCHEMA = "file_path string, line string"
 POST_SCHEMA = "post_id long, author_id long, posted_at timestamp, text string"
 
 
+COUNT_SCHEMA = "file_path string, label string, n long"
+
+
 def as_dict(df, key=("label",)):
     return {tuple(r[k] for k in key): r["n"] for r in df.collect()}
 
@@ -34,7 +37,7 @@ def test_running_totals_survive_a_restart(spark, tmp_path):
         stream = sc.read_feed(spark, feed, schema)
         sc.run_totals(sc.line_keys(stream), lexicon, "first", sink, ckpt).awaitTermination()
     expected = as_dict(corpus_label_counts(spark.createDataFrame(first + second, LINE_SCHEMA), lexicon, "first"))
-    assert as_dict(spark.read.parquet(sink)) == expected
+    assert as_dict(sc.read_totals(spark, sink)) == expected
     assert expected[("social",)] == 1
 
 
@@ -49,7 +52,7 @@ def test_upserts_keep_the_latest_row_per_key(spark, tmp_path):
         stream = sc.read_feed(spark, feed, schema)
         keys = sc.line_keys(stream, ["file_path"])
         sc.run_upserts(keys, lexicon, "first", table, ckpt, ["file_path"]).awaitTermination()
-    got = as_dict(sc.read_upserted(spark, table, ["file_path", "label"]), ("file_path", "label"))
+    got = as_dict(sc.read_upserted(spark, table, COUNT_SCHEMA), ("file_path", "label"))
     assert got == {("/a", "economic"): 3, ("/b", "politic"): 1, ("/c", "social"): 0}
 
 
@@ -68,7 +71,7 @@ def test_late_copies_of_posts_count_once(spark, tmp_path):
         stream = sc.read_feed(spark, feed, schema)
         sc.run_totals(sc.post_keys(stream), lexicon, "all", sink, ckpt).awaitTermination()
         sc.run_feed_table(sc.read_feed(spark, feed, schema), posts_table, posts_ckpt).awaitTermination()
-    assert as_dict(spark.read.parquet(sink)) == {("economic",): 1, ("politic",): 2}
+    assert as_dict(sc.read_totals(spark, sink)) == {("economic",): 1, ("politic",): 2}
     stored = sc.read_feed_table(spark, posts_table, schema)
     assert sorted(r["post_id"] for r in stored.collect()) == [1, 2, 3]
 
@@ -86,7 +89,7 @@ def test_stop_after_first_batch_then_restart(spark, tmp_path):
     first.stop()
     again = sc.run_totals(sc.line_keys(sc.read_feed(spark, feed, schema)), lexicon, "first", sink, ckpt)
     again.awaitTermination()
-    assert as_dict(spark.read.parquet(sink)) == as_dict(corpus_label_counts(lines, lexicon, "first"))
+    assert as_dict(sc.read_totals(spark, sink)) == as_dict(corpus_label_counts(lines, lexicon, "first"))
 
 
 def test_streaming_totals_with_lists_too_large_to_broadcast(spark, tmp_path):
@@ -100,4 +103,25 @@ def test_streaming_totals_with_lists_too_large_to_broadcast(spark, tmp_path):
         sc.run_totals(sc.line_keys(stream), lexicon, "first", sink, ckpt).awaitTermination()
     finally:
         spark.conf.unset("lexispark.broadcast.maxBytes")
-    assert as_dict(spark.read.parquet(sink)) == {("economic",): 2, ("politic",): 2, ("social",): 0}
+    assert as_dict(sc.read_totals(spark, sink)) == {("economic",): 2, ("politic",): 2, ("social",): 0}
+
+
+def test_a_new_stream_keeps_stored_posts_and_replaces_totals(spark, tmp_path, monkeypatch):
+    """Two streams with their own checkpoints write to the same tables."""
+    monkeypatch.setattr(sc, "MAX_ADDED", 1)
+    lexicon = lexicon_from_lists(spark, {"topics": TOPICS})
+    path = lambda name: str(tmp_path / name)
+    day = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+    posts = [(1, 7, day, "old"), (2, 8, day, "law")]
+    schemas = [spark.createDataFrame([], s).schema for s in (LINE_SCHEMA, POST_SCHEMA)]
+    for run, new in enumerate(([("/a", "tax"), ("/b", "law")], [("/a", "tax market")])):
+        deliver(spark, new, LINE_SCHEMA, path("lines"))
+        deliver(spark, posts if run == 0 else [(1, 7, day, "new"), (3, 7, day, None)], POST_SCHEMA, path(f"posts{run}"))
+        keys = sc.line_keys(sc.read_feed(spark, path("lines"), schemas[0]), ["file_path"])
+        sc.run_upserts(keys, lexicon, "first", path("upserts"), path(f"c{run}"), ["file_path"]).awaitTermination()
+        feed = sc.read_feed(spark, path(f"posts{run}"), schemas[1], files_per_batch=1)
+        sc.run_feed_table(feed, path("table"), path(f"p{run}")).awaitTermination()
+    got = as_dict(sc.read_upserted(spark, path("upserts"), COUNT_SCHEMA), ("file_path", "label"))
+    assert got == {("/a", "economic"): 3, ("/b", "politic"): 1}
+    stored = sc.read_feed_table(spark, path("table"), schemas[1]).collect()
+    assert sorted((r.post_id, r.text) for r in stored) == [(1, "old"), (2, "law"), (3, None)]
