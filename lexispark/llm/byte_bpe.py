@@ -30,14 +30,14 @@ RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 # How texts are split before merging, as the vocabulary was made.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Encodings kept by a worker, so that common words are merged once.
-MAX_KEPT = 400_000
+MAX_KEPT = 150_000
 _NONE = np.int64(1) << 62
 _SPLIT = regex.compile(PIECES)
 # The same for texts of ASCII characters, where the standard library is faster.
 _SPLIT_ASCII = re.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^ \t-\rA-Za-z0-9]+|[ \t-\r]+(?![^ \t-\r])|[ \t-\r]+"
 )
-_TEXTS_AT_ONCE = 1024
+_TEXTS_AT_ONCE = 512
 # Trees merged at once: few enough to stay in a core's cache.
 _TREE_CELLS = 1 << 16
 
