@@ -59,7 +59,7 @@ MIN_SCORE = 0.3
 FAMILY_LETTERS = 4
 MIN_DEVIATIONS = 6.0
 MIN_TOXIC_SHARE = 0.3
-# Families are learned from about this many labelled texts at most.
+# Families are learned from about this many labelled texts at most, chosen by their ids.
 MAX_LEARNED = 50_000
 
 Symbol = tuple[str, str]  # kind of word, hedge
@@ -150,8 +150,8 @@ class Grammar:
         return sum((2 if counts[p] > 1 else 1) << 2 * i for i, p in enumerate(PATTERNS) if counts[p])
 
 
-def learn_families(texts: DataFrame, text_col: str, toxic_col: str, max_rows: int = MAX_LEARNED) -> frozenset[str]:
-    """First letters of the words that mark toxic texts; above ``max_rows``, from an even share.
+def learn_families(texts: DataFrame, text_col: str, toxic_col: str) -> frozenset[str]:
+    """First letters of the words that mark toxic texts, from a bounded set of labelled ones.
 
     The copies of one toxic text lend weight to all its words. So families are chosen one
     by one, the strongest first, and texts that a chosen one explains count no more.
@@ -159,11 +159,6 @@ def learn_families(texts: DataFrame, text_col: str, toxic_col: str, max_rows: in
     labelled = texts.where(F.col(toxic_col).isNotNull()).select(
         F.col(text_col).alias("text"), F.col(toxic_col).cast("int").alias("toxic")
     )
-    share = max_rows / max(1, labelled.count())
-    digest = F.xxhash64("text")
-    if share < 1:
-        labelled = labelled.where(F.pmod(digest, F.lit(1_000_000)) < int(share * 1_000_000))
-    labelled = stored(labelled.dropDuplicates(["text"]), "labelled-texts")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts, toxic = Counter(), Counter()
@@ -264,7 +259,10 @@ def document_patterns(docs: DataFrame, labels: DataFrame) -> tuple[DataFrame, Gr
     """Learn from the labels' learning rows: the patterns of every document, the grammar
     that found them, and the patterns' weights."""
     toxic = labels.where(learning_row()).select("doc_id", "toxic")
-    grammar = Grammar(learn_families(docs.join(toxic, "doc_id"), "text", "toxic"))
+    share = int(1_000_000 * MAX_LEARNED / max(1, toxic.count()))
+    sample = toxic.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share)
+    # At most about MAX_LEARNED ids, so texts are looked up where they are read.
+    grammar = Grammar(learn_families(docs.join(F.broadcast(sample), "doc_id"), "text", "toxic"))
     found = stored(docs.select("doc_id", patterns("text", grammar).alias("patterns")), "clause-patterns")
     return found, grammar, fit_weights(found.join(toxic, "doc_id"), "patterns", "toxic")
 
