@@ -16,6 +16,7 @@ Null and empty texts have no words and no labels. Repeated rows are scanned each
 from __future__ import annotations
 
 import math
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -75,21 +76,25 @@ class TemplateJoin:
             for place in places[: len(places) - needed + 1]:
                 self.by_rare_word.setdefault(place, []).append(template)
         self.rare = frozenset(ordered[i] for i in self.by_rare_word)
+        every = {t for found in self.by_rare_word.values() for t in found}
+        self.wider = {t: [other for other in every if t.words < other.words] for t in every}
 
     def matches(self, words: list[bytes]) -> dict[tuple[str, int], float]:
         """(label, first word of the block) of every block that meets a template, with its share."""
         if self.rare.isdisjoint(words):
             return {}
-        known = [(i, self.place[w]) for i, w in enumerate(words) if w in self.place]
+        known = [i for i, w in enumerate(words) if w in self.place]
+        places = [self.place[words[i]] for i in known]
         tried, found = set(), {}
-        for at, place in known:
+        for at, place in zip(known, places):
             for template in self.by_rare_word.get(place, ()):
                 block = at // template.size * template.size
                 for start in (block, block - template.size):
                     if start < 0 or (template, start) in tried:
                         continue
                     tried.add((template, start))
-                    held = sorted({p for i, p in known if start <= i < start + 2 * template.size})
+                    end = bisect_left(known, start + 2 * template.size)
+                    held = sorted(set(places[bisect_left(known, start) : end]))
                     if len(held) < template.needed:
                         continue
                     first = next(i for i, p in enumerate(held) if p in template.words)
@@ -98,14 +103,15 @@ class TemplateJoin:
                     shared = template.words.intersection(held)
                     if len(shared) >= template.needed:
                         found[template, start] = len(shared) / len(template.words)
-        return {
-            (t.label, start): share
-            for (t, start), share in found.items()
-            if not any(
-                t.words < other.words and start < there + 2 * other.size and there < start + 2 * t.size
-                for other, there in found
-            )
-        }
+        return {(t.label, start): share for (t, start), share in found.items() if not self._in_wider(t, start, found)}
+
+    def _in_wider(self, template: Template, start: int, found: dict[tuple[Template, int], float]) -> bool:
+        """Whether the block overlaps one that meets a template with all these words and more."""
+        return any(
+            (other, there) in found
+            for other in self.wider[template]
+            for there in range((start // other.size - 1) * other.size, start + 2 * template.size, other.size)
+        )
 
 
 def phrase_places(words: list[bytes], phrases: dict[str, str]) -> list[tuple[int, str]]:
@@ -114,10 +120,11 @@ def phrase_places(words: list[bytes], phrases: dict[str, str]) -> list[tuple[int
     places = []
     for phrase, label in phrases.items():
         pattern = b" " + phrase.encode() + b" "
-        at = joined.find(pattern)
+        word, counted, at = 0, 0, joined.find(pattern)
         while at >= 0:
-            places.append((joined.count(b" ", 0, at), label))
-            at = joined.find(pattern, at + 1)
+            word += joined.count(b" ", counted, at)
+            places.append((word, label))
+            counted, at = at, joined.find(pattern, at + 1)
     return sorted(places)
 
 
