@@ -132,6 +132,15 @@ def test_classifiers_without_labels_or_documents(spark):
 # --- licenses
 
 
+def test_repeated_notices_are_all_found():
+    words = licenses.words_of(b"mit license Licensed under CC BY-NC 4.0 " * 50)
+    assert licenses.phrase_places(words, licenses.PHRASES) == [(9 * i, "mit") for i in range(50)]
+    found = licenses.TemplateJoin(licenses.TEMPLATES, {}).matches(words)
+    # The plain CC BY notice lies in the narrower one and isn't reported beside it.
+    assert {label for label, _ in found} == {"cc-by-nc-4.0"}
+    assert {start for _, start in found} >= set(range(0, 420, 7))
+
+
 def test_license_places_and_labels(spark):
     notice = "Permission is hereby granted free of charge to any person getting a copy of this software and associated documentation files to deal in the software without restriction"
     texts = [None, "MIT License, mit-license", "the GNU General Public\nLicense", "é " * 100 + notice, "Licensed under CC BY-NC 4.0.", "mit licenses"]
