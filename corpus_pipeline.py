@@ -1,7 +1,7 @@
 """From raw documents to a tokenised, mixed training corpus.
 
 Every stage takes (spark, docs, table_folder) and returns the documents it keeps; the last
-returns their tokens. ``labels`` in the table folder teaches the two classifiers.
+returns their token ids. ``labels`` in the table folder teaches the two classifiers.
 """
 
 from __future__ import annotations

@@ -16,6 +16,7 @@ import base64
 import hashlib
 import os
 import re
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -179,25 +180,37 @@ def round_trip(text_col: Column, ranks_file: bytes) -> Column:
     return run(text_col)
 
 
-def token_ids(text_col: Column, ranks_file: bytes) -> Column:
-    """The token ids of a text, as an array."""
-
-    @F.arrow_udf("array<int>")
-    def run(column: pa.Array) -> pa.Array:
-        pairs, out = encoder(ranks_file), []
-        for start in range(0, len(column), _TEXTS_AT_ONCE):
-            for parts in pairs.texts([t or "" for t in column[start : start + _TEXTS_AT_ONCE].to_pylist()]):
-                out.append([int(i) for ids, _ in parts for i in ids.split(b",")])
-        return pa.array(out, pa.list_(pa.int32()))
-
-    return run(text_col)
+def stored_ranks(tokenizer_dir: str | None = None) -> bytes:
+    """The ranks file of a folder, or of the one that TOKENIZER_DIR names."""
+    return read_ranks(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANKS_FILE))
 
 
 def encoded_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """(doc_id, n_tokens, ids_sha256, decoded_sha256) for every row of a documents table."""
-    ranks_file = read_ranks(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANKS_FILE))
-    return docs.select("doc_id", round_trip(F.col("text"), ranks_file).alias("tokens")).select("doc_id", "tokens.*")
+    """(doc_id, n_tokens, token_ids) for every row of a documents table."""
+    ranks_file = stored_ranks(tokenizer_dir)
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pairs = encoder(ranks_file)
+        for batch in batches:
+            # Handed on in parts, as a batch of long texts holds many millions of tokens.
+            for start in range(0, batch.num_rows, _TEXTS_AT_ONCE):
+                part = batch.slice(start, _TEXTS_AT_ONCE)
+                texts = pairs.texts([t or "" for t in part.column(1).to_pylist()])
+                joined = [b",".join([ids for ids, _ in parts]) for parts in texts]
+                counts = np.array([ids.count(b",") + bool(ids) for ids in joined], dtype=np.int64)
+                flat = b",".join(filter(None, joined))
+                ids = np.fromstring(flat, dtype=np.int32, sep=",") if flat else np.empty(0, dtype=np.int32)
+                ends = pa.array(np.r_[0, counts.cumsum()], pa.int32())
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(0), pa.array(counts), pa.ListArray.from_arrays(ends, pa.array(ids))],
+                    ["doc_id", "n_tokens", "token_ids"],
+                )
+
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text").mapInArrow(encode, f"doc_id {id_type}, n_tokens long, token_ids array<int>")
 
 
 def document_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
-    return encoded_documents(table(spark, base_dir, "documents"))
+    """(doc_id, n_tokens, ids_sha256, decoded_sha256) for every row of ``documents``."""
+    docs = table(spark, base_dir, "documents")
+    return docs.select("doc_id", round_trip(F.col("text"), stored_ranks()).alias("tokens")).select("doc_id", "tokens.*")

@@ -12,6 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from lexispark.llm import byte_bpe, licenses, quality, simhash, toxicity
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, id string, size int"
@@ -196,8 +197,17 @@ def test_long_and_empty_texts(spark, reference):
     texts = [None, "", "a" * 3000, " " * 5000, "word " * 20_000, "é=" * 700]
     ranks = byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], byte_bpe.RANKS_FILE))
     docs = documents(spark, texts)
-    ids = [r[0] for r in docs.select(byte_bpe.token_ids(F.col("text"), ranks)).collect()]
+    ids = [r.token_ids for r in byte_bpe.encoded_documents(docs).collect()]
     assert ids == [reference[1].encode_ordinary(t or "") for t in texts]
-    rows = byte_bpe.encoded_documents(docs).collect()
+    rows = docs.select(byte_bpe.round_trip(F.col("text"), ranks).alias("t")).select("t.*").collect()
     assert [r.n_tokens for r in rows] == [len(i) for i in ids]
     assert [r.decoded_sha256 for r in rows] == [hashlib.sha256((t or "").encode()).hexdigest() for t in texts]
+
+
+def test_pipeline_ends_in_the_tokens_of_every_row(spark, reference):
+    texts = [None, "", "a b c", "é= 漢🙂\n", "word " * 700]
+    docs = documents(spark, texts)
+    for frame, want in ((docs, texts), (docs.where("doc_id < 2"), texts[:2]), (docs.limit(0), [])):
+        rows = sorted(corpus_pipeline.tokenise(spark, frame, "").collect())
+        assert [reference[0].decode(r.token_ids).decode() for r in rows] == [t or "" for t in want]
+        assert [r.n_tokens for r in rows] == [len(r.token_ids) for r in rows]
