@@ -1,14 +1,14 @@
 """License notices in texts: exact phrases, and a set-similarity join with templates.
 
 A template is met where a block of words holds most of its distinct words, in any order
-and wording around them. A template of n words looks at blocks of 2n words, one starting
-every n words, so a notice of its length always lies whole in one of them.
+and wording around them. A template of n words looks at the blocks of 2n words that start
+at each word of the text, so it doesn't matter where in the text a notice stands.
 
-The join never tries every block. Template words are ordered by how many texts hold them,
-rarest first, counted over the whole corpus. A block that meets the threshold must hold
-one of a template's few rarest words (prefix filter), enough template words at all
-(length filter), and enough of them from the first shared one on (positional filter).
-Only blocks that pass are compared. These filters lose no match.
+Template words are ordered by how many texts hold them, rarest first, counted over the
+whole corpus. A block that meets the threshold must hold one of a template's few rarest
+words (prefix filter), so texts without them are not compared. Nor are those with too few
+of its words at all (length filter). These filters lose no match. In the other texts a
+running count of distinct words covers all blocks in linear time.
 
 Null and empty texts have no words and no labels. Repeated rows are scanned each.
 """
@@ -16,7 +16,6 @@ Null and empty texts have no words and no labels. Repeated rows are scanned each
 from __future__ import annotations
 
 import math
-from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -56,7 +55,7 @@ def words_of(text: bytes) -> list[bytes]:
 @dataclass(frozen=True)
 class Template:
     label: str
-    size: int  # words of the notice, repeats included: the stride of its blocks
+    size: int  # words of the notice, repeats included: half a block
     words: frozenset[int]  # distinct words, as places in the corpus-wide order
     needed: int  # how many of them a block must hold
 
@@ -81,39 +80,49 @@ class TemplateJoin:
 
     def matches(self, words: list[bytes]) -> dict[tuple[str, int], float]:
         """(label, first word of the block) of every block that meets a template, with its share."""
-        if self.rare.isdisjoint(words):
+        rare = self.rare.intersection(words)
+        if not rare:
             return {}
-        known = [i for i, w in enumerate(words) if w in self.place]
-        places = [self.place[words[i]] for i in known]
-        tried, found = set(), {}
-        for at, place in zip(known, places):
-            for template in self.by_rare_word.get(place, ()):
-                block = at // template.size * template.size
-                for start in (block, block - template.size):
-                    if start < 0 or (template, start) in tried:
-                        continue
-                    tried.add((template, start))
-                    end = bisect_left(known, start + 2 * template.size)
-                    held = sorted(set(places[bisect_left(known, start) : end]))
-                    if len(held) < template.needed:
-                        continue
-                    first = next(i for i, p in enumerate(held) if p in template.words)
-                    if len(held) - first < template.needed:
-                        continue
-                    shared = template.words.intersection(held)
-                    if len(shared) >= template.needed:
-                        found[template, start] = len(shared) / len(template.words)
-        return {(t.label, start): share for (t, start), share in found.items() if not self._in_wider(t, start, found)}
-
-    def _in_wider(self, template: Template, start: int, found: dict[tuple[Template, int], float]) -> bool:
+        known = [(i, self.place[w]) for i, w in enumerate(words) if w in self.place]
+        found = {}
+        for template in {t for w in rare for t in self.by_rare_word[self.place[w]]}:
+            if blocks := _blocks(template, [(i, p) for i, p in known if p in template.words]):
+                found[template] = blocks
+        for template in list(found):
+            found[template] = {s: n for s, n in found[template].items() if not self._in_wider(template, s, found)}
+        return {(t.label, start): n / len(t.words) for t, blocks in found.items() for start, n in blocks.items()}
+
+    def _in_wider(self, template: Template, start: int, found: dict[Template, dict[int, int]]) -> bool:
         """Whether the block overlaps one that meets a template with all these words and more."""
         return any(
-            (other, there) in found
+            there in found.get(other, ())
             for other in self.wider[template]
-            for there in range((start // other.size - 1) * other.size, start + 2 * template.size, other.size)
+            for there in range(start - 2 * other.size + 1, start + 2 * template.size)
         )
 
 
+def _blocks(template: Template, places: list[tuple[int, int]]) -> dict[int, int]:
+    """First word and distinct template words of every block that holds enough of them.
+
+    ``places`` are the positions of template words, in order. A word counts for the blocks
+    that start up to 2n - 1 words before it, but after its last copy.
+    """
+    if len(places) < template.needed:
+        return {}
+    changes: Counter[int] = Counter()
+    last: dict[int, int] = {}
+    for i, place in places:
+        changes[max(0, i - 2 * template.size + 1, last.get(place, -1) + 1)] += 1
+        changes[i + 1] -= 1
+        last[place] = i
+    blocks, held, ends = {}, 0, sorted(changes)
+    for start, end in zip(ends, ends[1:]):
+        held += changes[start]
+        if held >= template.needed:
+            blocks.update(dict.fromkeys(range(start, end), held))
+    return blocks
+
+
 def phrase_places(words: list[bytes], phrases: dict[str, str]) -> list[tuple[int, str]]:
     """(first word, label) of every place where a phrase's words stand consecutively."""
     joined = b" " + b" ".join(words) + b" "

@@ -155,6 +155,19 @@ def test_license_places_and_labels(spark):
     assert got[5][1] == 0
 
 
+@pytest.mark.parametrize("before", range(20))
+@pytest.mark.parametrize(
+    "notice, labels",
+    [
+        ("Licensed under a Creative Commons CC BY 4.0", {"cc-by-4.0"}),
+        ("Licensed to you under the terms of the Apache License, Version 2.0", {"apache-2.0"}),
+    ],
+)
+def test_notices_are_found_wherever_they_stand(before, notice, labels):
+    words = licenses.words_of(b"x " * before + notice.encode() + b" y" * 30)
+    assert {label for label, _ in licenses.TemplateJoin(licenses.TEMPLATES, {}).matches(words)} == labels
+
+
 @settings(max_examples=200, deadline=None)
 @given(st.lists(st.sampled_from("a b c d e f g x y the of".split()), max_size=60))
 def test_template_filters_lose_no_block(words):
@@ -165,7 +178,7 @@ def test_template_filters_lose_no_block(words):
     for label, text in templates.items():
         template = set(licenses.words_of(text.encode()))
         size = len(text.split())
-        for start in range(0, len(words), size):
+        for start in range(len(words)):
             share = len(template & set(words[start : start + 2 * size])) / len(template)
             if share >= 0.6:
                 want[label, start] = share
