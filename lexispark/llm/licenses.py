@@ -10,12 +10,17 @@ words (prefix filter), so texts without them are not compared. Nor are those wit
 of its words at all (length filter). These filters lose no match. In the other texts a
 running count of distinct words covers all blocks in linear time.
 
+Some templates hold all words of another and more, as CC BY-SA those of CC BY. The
+narrower one is reported only where its words also stand together apart from the wider
+notice.
+
 Null and empty texts have no words and no labels. Repeated rows are scanned each.
 """
 
 from __future__ import annotations
 
 import math
+from bisect import bisect_left, bisect_right
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -89,16 +94,42 @@ class TemplateJoin:
             if blocks := _blocks(template, [(i, p) for i, p in known if p in template.words]):
                 found[template] = blocks
         for template in list(found):
-            found[template] = {s: n for s, n in found[template].items() if not self._in_wider(template, s, found)}
+            if wider := [(t, sorted(found[t])) for t in self.wider[template] if t in found]:
+                found[template] = self._apart(template, wider, known)
         return {(t.label, start): n / len(t.words) for t, blocks in found.items() for start, n in blocks.items()}
 
-    def _in_wider(self, template: Template, start: int, found: dict[Template, dict[int, int]]) -> bool:
-        """Whether the block overlaps one that meets a template with all these words and more."""
-        return any(
-            there in found.get(other, ())
-            for other in self.wider[template]
-            for there in range(start - 2 * other.size + 1, start + 2 * template.size)
-        )
+    def _apart(self, template: Template, wider: list[tuple[Template, list[int]]], known: list[tuple[int, int]]) -> dict[int, int]:
+        """The template's blocks that don't rest on the words of wider notices.
+
+        Each word that only a wider notice has claims the nearest copy of every word of the
+        template. Between two such words, a notice of its own may share claimed words with
+        one of them ("under CC BY 4.0 and CC BY-SA 4.0"), but not consist of them, nor be
+        pieced together from the notices on both sides.
+        """
+        extra = sorted({
+            i for other, starts in wider for i, p in known
+            if p in other.words - template.words and bisect_right(starts, i) > bisect_right(starts, i - 2 * other.size)
+        })
+        own = [(i, p) for i, p in known if p in template.words]
+        copies: dict[int, list[int]] = {}
+        for i, p in own:
+            copies.setdefault(p, []).append(i)
+        claims: dict[int, set[int]] = {}
+        for x in extra:
+            for at in copies.values():
+                k = bisect_left(at, x)
+                claims.setdefault(min(at[max(0, k - 1) : k + 1], key=lambda i: abs(i - x)), set()).add(x)
+        blocks: dict[int, int] = {}
+        for before, after in zip([-1, *extra], [*extra, math.inf]):
+            stretch = own[bisect_left(own, (before + 1, -1)) : bisect_left(own, (after, -1))]
+            for x in (before, after):
+                usable = [(i, p) for i, p in stretch if claims.get(i, set()) <= {x}]
+                free = [i for i, _ in usable if i not in claims]
+                for start, n in _blocks(template, usable).items():
+                    start = max(start, before + 1)
+                    if bisect_left(free, start) < bisect_left(free, start + 2 * template.size):
+                        blocks[start] = max(n, blocks.get(start, 0))
+        return blocks
 
 
 def _blocks(template: Template, places: list[tuple[int, int]]) -> dict[int, int]:

@@ -168,6 +168,22 @@ def test_notices_are_found_wherever_they_stand(before, notice, labels):
     assert {label for label, _ in licenses.TemplateJoin(licenses.TEMPLATES, {}).matches(words)} == labels
 
 
+@pytest.mark.parametrize(
+    "text, labels",
+    [
+        ("Code licensed under CC BY 4.0. Images licensed under CC BY-SA 4.0.", {"cc-by-4.0", "cc-by-sa-4.0"}),
+        ("Images licensed under CC BY-SA 4.0. Code licensed under CC BY 4.0.", {"cc-by-4.0", "cc-by-sa-4.0"}),
+        ("Licensed under CC BY 4.0 and CC BY-SA 4.0", {"cc-by-4.0", "cc-by-sa-4.0"}),
+        ("Licensed under CC BY-NC 4.0. " * 2 + "Licensed under CC BY 4.0. " + "Licensed under CC BY-NC 4.0. ", {"cc-by-4.0", "cc-by-nc-4.0"}),
+        ("Photo by A, licensed under CC BY-NC 4.0. " * 5, {"cc-by-nc-4.0"}),
+        ("Licensed under CC BY-NC 4.0 or licensed under CC BY-SA 4.0", {"cc-by-nc-4.0", "cc-by-sa-4.0"}),
+    ],
+)
+def test_narrower_notices_beside_wider_ones(text, labels):
+    found = licenses.TemplateJoin(licenses.TEMPLATES, {}).matches(licenses.words_of(text.encode()))
+    assert {label for label, _ in found} == labels
+
+
 @settings(max_examples=200, deadline=None)
 @given(st.lists(st.sampled_from("a b c d e f g x y the of".split()), max_size=60))
 def test_template_filters_lose_no_block(words):
