@@ -129,14 +129,19 @@ class QualityModel:
         return run(stats_col)
 
 
-def fit(labelled: DataFrame, stats_col: str, good_col: str, max_rows: int = MAX_LABELLED) -> QualityModel:
-    """Fit on rows of (statistics, good as 0 or 1); above ``max_rows``, on an even share."""
-    labelled = labelled.where(F.col(good_col).isNotNull()).select(
-        F.col(stats_col).alias("stats"), F.col(good_col).cast("double").alias("good")
-    )
+def fitting_rows(labelled: DataFrame, id_col: str, max_rows: int = MAX_LABELLED) -> DataFrame:
+    """All rows, or above ``max_rows`` an even share: by id, so copies of a text are not in or out together."""
     share = max_rows / max(1, labelled.count())
     if share < 1:
-        labelled = labelled.where(F.pmod(F.xxhash64("stats", "good"), F.lit(1_000_000)) < int(share * 1_000_000))
+        labelled = labelled.where(F.pmod(F.xxhash64(id_col, F.lit(SEED)), F.lit(1_000_000)) < int(share * 1_000_000))
+    return labelled
+
+
+def fit(labelled: DataFrame, stats_col: str, good_col: str, id_col: str = "doc_id") -> QualityModel:
+    """Fit on rows of (id, statistics, good as 0 or 1), or on an even share of very many."""
+    labelled = fitting_rows(labelled.where(F.col(good_col).isNotNull()), id_col).select(
+        F.col(stats_col).alias("stats"), F.col(good_col).cast("double").alias("good")
+    )
     labelled = stored(labelled.repartition(PARTIAL_SUMS), "labelled-statistics")
     width = COSINES + 1
 

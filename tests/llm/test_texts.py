@@ -117,6 +117,12 @@ def test_held_out_quality(spark, mid_dir):
     assert n > 50 and right >= 0.95
 
 
+def test_copies_of_a_text_are_sampled_apart(spark):
+    same = spark.range(4000).select(F.col("id").alias("doc_id"), F.array(F.lit(0.5)).alias("stats"), F.lit(1).alias("quality"))
+    assert 800 < quality.fitting_rows(same, "doc_id", 1000).count() < 1200
+    assert quality.fitting_rows(same, "doc_id", 4000).count() == 4000
+
+
 def test_isotonic_pools_what_is_out_of_order():
     x, y = quality.isotonic([1.0, 2.0, 3.0, 4.0], [0.0, 0.8, 0.4, 1.0], [1, 1, 3, 1])
     assert x.tolist() == [1, 2, 3, 4] and y.round(9).tolist() == [0, 0.5, 0.5, 1]
