@@ -4,7 +4,7 @@ Rules name a host and a path, fit the host's subdomains too, and the longest one
 They also label the URLs from which the other verdicts are learned:
 
 * Per host, path segments that vary become wildcards: runs of digits and long mixed ids
-  at once, other segments where a branch has many different ones that rarely repeat.
+  at once, other segments where a branch's distinct URLs spread over many different ones.
 * Templates of one branch whose labelled shares of blocked URLs don't differ by more
   than chance are merged and share their labels.
 * A template is blocked where its share of blocked labels, smoothed towards the overall
@@ -12,14 +12,14 @@ They also label the URLs from which the other verdicts are learned:
 
 All steps aggregate before they shuffle: a host with a third of all pages is a few rows
 by then. Null URLs and those without ``://`` have an empty host and path. Repeated rows
-count and are judged each.
+count as labels and are judged each, but don't change which segments vary.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lexispark.llm.storage import stored, table
@@ -40,9 +40,8 @@ RULES = (
     Rule("net", "/fr/", "block"),
 )
 
-LEVELS = 4  # path levels at which a branch's words may turn out to vary
-MANY_WORDS = 20  # a branch varies with more different words than this ...
-RARE_WORDS = 3  # ... that hold fewer URLs than this each, on average
+# A branch varies if its URLs spread as over more equally common words than this.
+MANY_WORDS = 20
 DEVIATIONS = 2.0
 SMOOTHING = 10.0
 MIN_BLOCKED = 0.8
@@ -78,8 +77,8 @@ def _with_wildcards(shapes: DataFrame, level: int) -> DataFrame:
     words = shapes.where("_word is not null").groupBy("host", "_branch", "_word").agg(F.sum("urls").alias("urls"))
     varied = (
         words.groupBy("host", "_branch")
-        .agg(F.count("*").alias("words"), F.sum("urls").alias("urls"))
-        .where((F.col("words") > MANY_WORDS) & (F.col("urls") < RARE_WORDS * F.col("words")))
+        .agg((F.pow(F.sum("urls"), F.lit(2)) / F.sum(F.col("urls").cast("double") * F.col("urls"))).alias("words"))
+        .where(F.col("words") > MANY_WORDS)
         .select("host", "_branch", F.lit(True).alias("_varies"))
     )
     general = F.concat(F.slice("template", 1, level), F.array(F.lit("*")), F.slice("template", level + 2, 1_000_000))
@@ -90,17 +89,26 @@ def _with_wildcards(shapes: DataFrame, level: int) -> DataFrame:
     )
 
 
+def _levels(shapes: DataFrame) -> int:
+    """The last path level that enough of a host's shapes reach for its words to vary."""
+    deeper = Window.partitionBy("host").orderBy(F.desc("parts"))
+    reached = shapes.groupBy("host", F.size("shape").alias("parts")).agg(F.count("*").alias("n"))
+    reached = reached.withColumn("n", F.sum("n").over(deeper)).where(F.col("n") > MANY_WORDS)
+    return (reached.agg(F.max("parts")).first()[0] or 1) - 1
+
+
 def path_templates(urls: DataFrame) -> DataFrame:
-    """(host, shape, template, verdict) from rows of (host, shape, blocked), where blocked
-    is 1 or 0 for labelled URLs and null for the others."""
+    """(host, shape, template, verdict) from rows of (host, shape, url, blocked), where url
+    tells URLs apart and blocked is 1 or 0 for labelled ones and null for the others."""
+    distinct = urls.groupBy("host", "shape", "url").agg(F.count("blocked").alias("labelled"), F.sum("blocked").alias("blocked"))
     shapes = stored(
-        urls.groupBy("host", "shape").agg(
-            F.count("*").alias("urls"), F.count("blocked").alias("labelled"), F.coalesce(F.sum("blocked"), F.lit(0)).alias("blocked")
+        distinct.groupBy("host", "shape").agg(
+            F.count("*").alias("urls"), F.sum("labelled").alias("labelled"), F.coalesce(F.sum("blocked"), F.lit(0)).alias("blocked")
         ),
         "url-shapes",
     )
     shapes = shapes.withColumn("template", F.col("shape"))
-    for level in range(1, LEVELS + 1):
+    for level in range(1, _levels(shapes) + 1):
         shapes = stored(_with_wildcards(shapes, level), "url-shapes")
     overall = shapes.agg(F.try_divide(F.sum("blocked"), F.sum("labelled"))).first()[0] or 0.0
 
@@ -129,7 +137,11 @@ def judge(pages: DataFrame, url_col: str = "url", rules: tuple[Rule, ...] = RULE
     host, path = F.col("_url.host"), F.col("_url.path")
     split = split.withColumns({"_rule": fitting_rule(host, path, rules), "_host": host, "_shape": shape(path)})
     blocked = (F.col("_rule.verdict") == "block").cast("int")
-    learned = path_templates(split.select(F.col("_host").alias("host"), F.col("_shape").alias("shape"), blocked.alias("blocked")))
+    learned = path_templates(
+        split.select(
+            F.col("_host").alias("host"), F.col("_shape").alias("shape"), F.xxhash64(url_col).alias("url"), blocked.alias("blocked")
+        )
+    )
     learned = stored(learned, "url-templates").select(
         F.col("host").alias("_host"), F.col("shape").alias("_shape"), F.struct("template", "verdict").alias("_learned")
     )

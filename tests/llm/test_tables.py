@@ -45,6 +45,13 @@ def test_templates_generalise_and_share_labels(spark):
     assert [r.verdict for r in got[-2:]] == ["allow", "allow"]
 
 
+def test_branches_vary_with_many_pages_a_name_at_any_depth(spark):
+    names = [a + b for a in "abcdef" for b in "klmnop"]
+    urls = [f"http://h.org/{branch}/{name}/{page}" for branch in ("user", "a/b/c/d/e") for name in names for page in ("posts", "about", "likes", "friends")]
+    got = verdicts(spark, urls * 3, rules=())
+    assert {r.template for r in got} == {f"/{b}/*/{p}" for b in ("user", "a/b/c/d/e") for p in ("posts", "about", "likes", "friends")}
+
+
 def test_no_pages(spark):
     assert verdicts(spark, []) == []
 
