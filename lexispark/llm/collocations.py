@@ -99,17 +99,22 @@ class Words:
         return b" ".join([self.words[i] for i in self.ids[first : first + length].tolist()])
 
 
-def shard_phrases(texts: DataFrame, min_count: int, max_words: int) -> DataFrame:
-    """(lang, phrase, above): hashes of each shard's locally frequent phrases, and by how much
-    their counts exceed what unreported phrases can have there. That limit itself is the
-    row without a phrase."""
+def dealt_texts(texts: DataFrame) -> DataFrame:
+    """(lang, shard, bytes, text): texts dealt evenly to shards of their language, of which
+    ``bytes`` is the size."""
     size = F.coalesce(F.octet_length("text"), F.lit(0))
     sizes = stored(texts.groupBy("lang").agg(F.sum(size).alias("bytes")), "language-sizes")
     shards = F.greatest(
         F.ceil(F.col("bytes") / SHARD_BYTES), F.least(F.lit(SPREAD), F.ceil(F.col("bytes") / LEAST_BYTES)), F.lit(1)
     )
     dealt = texts.withColumn("row", F.monotonically_increasing_id()).join(sizes.withColumn("shards", shards), "lang")
-    dealt = dealt.select("lang", F.pmod(F.xxhash64("row"), "shards").alias("shard"), "bytes", "text")
+    return dealt.select("lang", F.pmod(F.xxhash64("row"), "shards").alias("shard"), "bytes", "text")
+
+
+def shard_phrases(dealt: DataFrame, min_count: int, max_words: int) -> DataFrame:
+    """(lang, phrase, above): hashes of each shard's locally frequent phrases, and by how much
+    their counts exceed what unreported phrases can have there. That limit itself is the
+    row without a phrase."""
 
     def mine(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
         texts = (text.as_py() or b"" for text in rows["text"])
@@ -146,7 +151,7 @@ def candidate_bits(found: DataFrame, min_count: int) -> np.ndarray:
     return bits.ravel()
 
 
-def exact_counts(texts: DataFrame, bits: np.ndarray, min_count: int, max_words: int) -> DataFrame:
+def exact_counts(dealt: DataFrame, bits: np.ndarray, min_count: int, max_words: int) -> DataFrame:
     """(lang, phrase, words, f): all phrases that occur ``min_count`` times or more, and as
     the phrase of 0 words every language's number of words."""
 
@@ -154,29 +159,16 @@ def exact_counts(texts: DataFrame, bits: np.ndarray, min_count: int, max_words:
         at = hashes & np.uint64(8 * len(bits) - 1)
         return bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1 == 1
 
-    def count_texts(waiting: dict[str, list[bytes]]) -> Iterator[pa.RecordBatch]:
-        for language, texts in waiting.items():
-            words = Words(language, iter(texts))
-            rows = [(b"", 0, np.count_nonzero(words.ids))]
-            for length, first, counts, _ in words.phrases(chosen, max_words):
-                rows += [(words.text(at, length), length, n) for at, n in zip(first.tolist(), counts.tolist())]
-            phrases, lengths, counts = zip(*rows)
-            columns = [[language] * len(rows), pa.array(phrases, pa.binary()).cast(pa.string()), pa.array(lengths, pa.int32()), counts]
-            yield from pa.table(columns, ["lang", "phrase", "words", "n"]).to_batches(max_chunksize=65_536)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting, size = defaultdict(list), 0
-        for batch in batches:
-            for language, text in zip(batch["lang"].to_pylist(), batch["text"]):
-                text = text.as_py() or b""
-                waiting[language].append(text)
-                size += len(text)
-                if size > SHARD_BYTES:
-                    yield from count_texts(waiting)
-                    waiting, size = defaultdict(list), 0
-        yield from count_texts(waiting)
-
-    counted = texts.mapInArrow(count, "lang string, phrase string, words int, n long")
+    def count(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
+        words = Words(key[0].as_py(), (text.as_py() or b"" for text in rows["text"]))
+        found = [(b"", 0, np.count_nonzero(words.ids))]
+        for length, first, counts, _ in words.phrases(chosen, max_words):
+            found += [(words.text(at, length), length, n) for at, n in zip(first.tolist(), counts.tolist())]
+        phrases, lengths, counts = zip(*found)
+        columns = [pa.array(phrases, pa.binary()).cast(pa.string()), pa.array(lengths, pa.int32()), pa.array(counts, pa.int64())]
+        return pa.table([[key[0].as_py()] * len(found), *columns], ["lang", "phrase", "words", "n"])
+
+    counted = dealt.groupBy("lang", "shard").applyInArrow(count, "lang string, phrase string, words int, n long")
     return counted.groupBy("lang", "phrase", "words").agg(F.sum("n").alias("f")).where((F.col("f") >= min_count) | (F.col("words") == 0))
 
 
@@ -197,8 +189,9 @@ def collocations(
     texts = docs.select(
         F.coalesce(F.col(lang_col).cast("string"), F.lit(UNKNOWN_LANGUAGE)).alias("lang"), F.col(text_col).cast("binary").alias("text")
     )
-    bits = candidate_bits(stored(shard_phrases(texts, min_count, max_words), "local-phrases"), min_count)
-    counts = stored(exact_counts(texts, bits, min_count, max_words), "phrase-counts")
+    dealt = dealt_texts(texts)
+    bits = candidate_bits(stored(shard_phrases(dealt, min_count, max_words), "local-phrases"), min_count)
+    counts = stored(exact_counts(dealt, bits, min_count, max_words), "phrase-counts")
     totals = stored(counts.where("words = 0").select("lang", F.col("f").alias("n")), "language-words")
     phrases = counts.where("words > 1").select("lang", "phrase", F.split("phrase", " ").alias("w"), F.col("f").alias("a"))
     part = lambda start, size: F.array_join(F.slice("w", start, size), " ")
