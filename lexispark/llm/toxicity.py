@@ -3,8 +3,8 @@
 Small transducers read a clause word by word and are composed into one machine:
 
 * *lexicon* turns words into symbols: insult, threat, target, negation, report, and slur
-  for words of families that labelled texts show to be toxic (words with the same first
-  letters, so that inflected and compound forms count);
+  for forms of unknown words that labelled texts show to be toxic (words with a learned stem,
+  so that inflected and compound forms count);
 * *negation* marks insults and threats that follow a negation within three words;
 * *reported speech* marks those that follow a verb of saying;
 * *clause* remembers whom the clause addresses and the strongest thing it says.
@@ -26,6 +26,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from functools import cache
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -54,12 +55,16 @@ PRIOR_TEXTS = 5.0
 PRIOR_UNMATCHED = 0.01
 MIN_SCORE = 0.3
 
-# A family of words is toxic if its labelled texts are so often toxic that this is many
-# standard deviations from chance, and if enough of them are.
-FAMILY_LETTERS = 4
+# Slurs that the grammar doesn't list are learned as stems of these lengths. The shortest
+# stem is toxic if its labelled texts are so often toxic that this is many standard
+# deviations from chance, and if enough of them are. It grows by all letters that its words
+# share in most of these texts, so that "lowei" doesn't stand for "lower". Listed words are
+# no evidence: "pathetic" says nothing about "path".
+STEM_LETTERS = range(4, 9)
 MIN_DEVIATIONS = 6.0
 MIN_TOXIC_SHARE = 0.3
-# Families are learned from about this many labelled texts at most, chosen by their ids.
+MIN_SHARED = 0.9
+# Stems and weights are learned from about this many labelled texts at most, chosen by their ids.
 MAX_LEARNED = 50_000
 
 Symbol = tuple[str, str]  # kind of word, hedge
@@ -122,17 +127,27 @@ START = (0, False, (False, None))
 step = cache(compose(negation, reported_speech, clause))
 
 
+LISTED: dict[str, Symbol] = {word: (kind, "") for kind, words in WORDS.items() for word in words.split()}
+
+
+def stems_of(word: str) -> set[str]:
+    """The word's beginnings that may be learned as stems; none if the grammar lists it."""
+    return set() if word in LISTED else {word[:n] for n in STEM_LETTERS if len(word) >= n}
+
+
 class Grammar:
-    """The composed machine over the fixed words and the learned families."""
+    """The composed machine over the listed words and the learned stems."""
+
+    triggers = frozenset(word for word, (kind, _) in LISTED.items() if kind in PRIORS)
 
-    def __init__(self, families: frozenset[str] = frozenset()):
-        self.families = families
-        self.lexicon = {word: (kind, "") for kind, words in WORDS.items() for word in words.split()}
-        self.triggers = frozenset(word for word, (kind, _) in self.lexicon.items() if kind in PRIORS)
+    def __init__(self, stems: frozenset[str] = frozenset()):
+        self.stems = stems
+        self.heads = frozenset(stem[: STEM_LETTERS[0]] for stem in stems)
 
     def symbol(self, word: str) -> Symbol:
-        slur = word not in self.lexicon and word[:FAMILY_LETTERS] in self.families
-        return ("slur", "") if slur else self.lexicon.get(word, _OTHER)
+        if word[: STEM_LETTERS[0]] in self.heads and not self.stems.isdisjoint(stems_of(word)):
+            return ("slur", "")
+        return LISTED.get(word, _OTHER)
 
     def clause_pattern(self, words: list[str]) -> Pattern | None:
         state, pattern = START, None
@@ -144,17 +159,17 @@ class Grammar:
         """The patterns among a text's clauses: two bits each in the order of PATTERNS,
         the first where one clause has it, the second where several do."""
         words = words_of(text)
-        if self.triggers.isdisjoint(words) and self.families.isdisjoint({w[:FAMILY_LETTERS] for w in words}):
+        if self.triggers.isdisjoint(words) and self.heads.isdisjoint({w[: STEM_LETTERS[0]] for w in words}):
             return 0
         counts = Counter(self.clause_pattern(words_of(part)) for part in _CLAUSE_ENDS.split(text))
         return sum((2 if counts[p] > 1 else 1) << 2 * i for i, p in enumerate(PATTERNS) if counts[p])
 
 
-def learn_families(texts: DataFrame, text_col: str, toxic_col: str) -> frozenset[str]:
-    """First letters of the words that mark toxic texts, from a bounded set of labelled ones.
+def learn_stems(texts: DataFrame, text_col: str, toxic_col: str) -> frozenset[str]:
+    """Stems of the unlisted words that mark toxic texts, from a bounded set of labelled ones.
 
-    The copies of one toxic text lend weight to all its words. So families are chosen one
-    by one, the strongest first, and texts that a chosen one explains count no more.
+    The copies of one toxic text lend weight to all its words. So stems are chosen one by
+    one, the strongest first, and texts that a chosen one explains count no more.
     """
     labelled = texts.where(F.col(toxic_col).isNotNull()).select(
         F.col(text_col).alias("text"), F.col(toxic_col).cast("int").alias("toxic")
@@ -164,35 +179,35 @@ def learn_families(texts: DataFrame, text_col: str, toxic_col: str) -> frozenset
         texts, toxic = Counter(), Counter()
         for batch in batches:
             for text, label in zip(*(c.to_pylist() for c in batch.columns)):
-                families = {w[:FAMILY_LETTERS] for w in words_of(text or "") if len(w) >= FAMILY_LETTERS} | {""}
-                texts.update(families)
+                stems = {"", *chain.from_iterable(map(stems_of, set(words_of(text or ""))))}
+                texts.update(stems)
                 if label:
-                    toxic.update(families)
-        columns = [list(texts), list(texts.values()), [toxic[f] for f in texts]]
-        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["family", "n", "toxic"])
+                    toxic.update(stems)
+        columns = [list(texts), list(texts.values()), [toxic[s] for s in texts]]
+        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["stem", "n", "toxic"])
 
     kinds = pa.string(), pa.int64(), pa.int64()
     counts = stored(
-        labelled.mapInArrow(count, "family string, n long, toxic long")
-        .groupBy("family")
+        labelled.mapInArrow(count, "stem string, n long, toxic long")
+        .groupBy("stem")
         .agg(F.sum("n").alias("n"), F.sum("toxic").alias("toxic")),
-        "word-families",
+        "word-stems",
     )
-    everything = counts.where("family = ''").first()
+    everything = counts.where("stem = ''").first()
     if everything is None or everything["toxic"] in (0, everything["n"]):
         return frozenset()
     usual = everything["toxic"] / everything["n"]
     expected, n, toxic = F.col("n") * usual, F.col("n"), F.col("toxic")
     marked = counts.where(
-        (F.col("family") != "")
+        (F.col("stem") != "")
         & (toxic - expected >= MIN_DEVIATIONS * F.sqrt(expected * (1 - usual)))
         & (toxic >= MIN_TOXIC_SHARE * n)
     )
-    candidates = frozenset(r["family"] for r in marked.select("family").collect())
+    candidates = frozenset(r["stem"] for r in marked.select("stem").collect())
 
     @F.arrow_udf("array<string>")
     def held(texts: pa.Array) -> pa.Array:
-        found = [sorted(candidates.intersection(w[:FAMILY_LETTERS] for w in words_of(t or ""))) for t in texts.to_pylist()]
+        found = [sorted(candidates.intersection(chain.from_iterable(map(stems_of, set(words_of(t or "")))))) for t in texts.to_pylist()]
         return pa.array(found, pa.list_(pa.string()))
 
     # One row per set of candidates, so no more than the texts learned from.
@@ -201,20 +216,20 @@ def learn_families(texts: DataFrame, text_col: str, toxic_col: str) -> frozenset
 
 
 def _strongest(texts: list[tuple[list[str], int, int]], usual: float) -> frozenset[str]:
-    """Choose families from (families held, toxic, number of such texts)."""
+    """Choose stems from (stems held, toxic, number of such texts)."""
     chosen = set()
     while texts:
         n, toxic = Counter(), Counter()
         for held, label, count in texts:
-            for family in held:
-                n[family] += count
-                toxic[family] += count * label
-        deviations = {f: (toxic[f] - n[f] * usual) / math.sqrt(n[f] * usual * (1 - usual)) for f in n}
-        strong = [f for f in n if deviations[f] >= MIN_DEVIATIONS and toxic[f] >= MIN_TOXIC_SHARE * n[f]]
+            for stem in held:
+                n[stem] += count
+                toxic[stem] += count * label
+        deviations = {s: (toxic[s] - n[s] * usual) / math.sqrt(n[s] * usual * (1 - usual)) for s in n}
+        strong = [s for s in n if len(s) == STEM_LETTERS[0] and deviations[s] >= MIN_DEVIATIONS and toxic[s] >= MIN_TOXIC_SHARE * n[s]]
         if not strong:
             break
-        best = min(strong, key=lambda f: (-deviations[f], f))
-        chosen.add(best)
+        best = min(strong, key=lambda s: (-deviations[s], s))
+        chosen.add(max((s for s in n if s.startswith(best) and toxic[s] >= MIN_SHARED * toxic[best]), key=len))
         texts = [t for t in texts if best not in t[0]]
     return frozenset(chosen)
 
@@ -255,28 +270,27 @@ def learning_row(id_col: str = "doc_id") -> Column:
     return F.crc32(F.col(id_col).cast("string")) % 4 != 2
 
 
-def document_patterns(docs: DataFrame, labels: DataFrame) -> tuple[DataFrame, Grammar, list[float]]:
-    """Learn from the labels' learning rows: the patterns of every document, the grammar
-    that found them, and the patterns' weights."""
-    toxic = labels.where(learning_row()).select("doc_id", "toxic")
+def learn(docs: DataFrame, labels: DataFrame) -> tuple[Grammar, list[float]]:
+    """The grammar and its patterns' weights, from the labels' learning rows."""
+    toxic = labels.where(learning_row() & F.col("toxic").isNotNull()).select("doc_id", "toxic")
     share = int(1_000_000 * MAX_LEARNED / max(1, toxic.count()))
     sample = toxic.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share)
     # At most about MAX_LEARNED ids, so texts are looked up where they are read.
-    grammar = Grammar(learn_families(docs.join(F.broadcast(sample), "doc_id"), "text", "toxic"))
-    found = stored(docs.select("doc_id", patterns("text", grammar).alias("patterns")), "clause-patterns")
-    return found, grammar, fit_weights(found.join(toxic, "doc_id"), "patterns", "toxic")
+    texts = stored(docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("text", "toxic"), "labelled-texts")
+    grammar = Grammar(learn_stems(texts, "text", "toxic"))
+    return grammar, fit_weights(texts.select(patterns("text", grammar).alias("patterns"), "toxic"), "patterns", "toxic")
 
 
 def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
     """(doc_id, held_out, score, predicted) for every row of ``documents``."""
-    found, _, weights = document_patterns(table(spark, base_dir, "documents"), table(spark, base_dir, "labels"))
-    scored = found.select(
-        "doc_id", (~learning_row()).alias("held_out"), score(F.col("patterns"), weights).alias("score")
-    )
+    docs = table(spark, base_dir, "documents")
+    grammar, weights = learn(docs, table(spark, base_dir, "labels"))
+    found = docs.select("doc_id", patterns("text", grammar).alias("patterns"))
+    scored = found.select("doc_id", (~learning_row()).alias("held_out"), score(F.col("patterns"), weights).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= MIN_SCORE).cast("int"))
 
 
 def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows of a documents table that score below MIN_SCORE."""
-    _, grammar, weights = document_patterns(docs, labels)
+    grammar, weights = learn(docs, labels)
     return docs.where(score(patterns("text", grammar), weights) < MIN_SCORE)
