@@ -6,8 +6,9 @@ Sainte-Laguë rule allots: the next block goes to the highest quotient weight /
 a source that has k. Each source's blocks are allotted to its shards by the same rule.
 
 A shard lays its texts end to end in a seeded order and takes its blocks from the start,
-going round a second time when it is allotted more than it holds. Only the text at the
-end of the run is cut.
+going round a second time when it is allotted more than it holds. The run ends within a
+text. Where documents are written out, that text is taken whole or not at all, whichever is
+nearer; it is cut only if it alone is longer than all that its shard is allotted.
 
 All steps are DataFrame expressions. The highest quotients are found without dealing
 block by block: two divisors bound every party's share, and only the few seats between
@@ -98,7 +99,8 @@ def source_targets(sources: DataFrame) -> DataFrame:
 def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
     """``docs`` with ``mix``: size, source_size, target, and the words taken in each round.
 
-    ``mix.first`` and ``mix.second`` count words from the start of the text.
+    ``mix.first`` and ``mix.second`` count words from the start of the text; ``mix.allotted``
+    is what all texts of its shard give together.
     """
     # A power of two, so that coarser shards are whole unions of these.
     pieces = 1 << max(0, (docs.count() // SHARD_TEXTS).bit_length())
@@ -132,9 +134,10 @@ def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_
         "mixing-plan",
     )
     plan = plan.select(F.col("_source"), F.col("piece").alias("_piece"), F.struct(*plan.columns[2:]).alias("_plan"))
-    joined = sized.join(plan, sized[source_col].eqNullSafe(plan["_source"]) & (sized["_piece"] == plan["_piece"]))
+    joined = sized.join(plan, sized[source_col].eqNullSafe(plan["_source"]) & (sized["_piece"] == plan["_piece"])).drop(plan["_piece"])
     line = (
-        Window.partitionBy("_source", "_plan.shard")
+        # Texts without words need no place in the line, and are spread over all pieces.
+        Window.partitionBy("_source", "_plan.shard", F.when(F.col("_size") == 0, F.col("_piece")))
         .orderBy(F.xxhash64(F.lit(SEED), F.col(id_col)), F.col(id_col))
         .rowsBetween(Window.unboundedPreceding, -1)
     )
@@ -148,6 +151,7 @@ def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_
             F.col("_plan.target").alias("target"),
             taken(F.col("_plan.words")).alias("first"),
             taken(F.col("_plan.words") - F.col("_plan.shard_size")).alias("second"),
+            F.col("_plan.words").alias("allotted"),
         ).alias("mix"),
     )
 
@@ -167,10 +171,18 @@ def first_words(text: Column, n: Column) -> Column:
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
-    """A documents table as mixed: a row for each time a text is taken, cut where it is."""
-    rounds = F.explode(F.array("mix.first", "mix.second"))
-    taken = mix(docs).withColumn("_words", rounds).where("_words > 0")
-    whole = F.col("_words") == F.col("mix.size")
-    text = F.when(whole, F.col("text")).otherwise(first_words(F.col("text"), F.col("_words")))
-    length = F.when(whole, F.col("n_chars")).otherwise(F.char_length("text"))
-    return taken.withColumn("text", text).withColumn("n_chars", length).select(*docs.columns)
+    """A documents table as mixed: a whole row for each time a text is taken.
+
+    Only a text longer than its shard's whole allotment is cut.
+    """
+    used = ["doc_id", "text", "source", "n_chars"]
+    others = F.struct(F.lit(0), *[c for c in docs.columns if c not in used]).alias("others")
+    size, words = F.col("mix.size"), F.col("words")
+    taken = mix(docs.select(*used, others)).select("*", F.explode(F.array("mix.first", "mix.second")).alias("words"))
+    cut = size > F.col("mix.allotted")
+    taken = taken.where(F.when(cut, words > 0).otherwise(2 * words >= size) & (size > 0))
+    text = F.when(cut & (words < size), first_words(F.col("text"), words)).otherwise(F.col("text"))
+    # The length of a cut text is that of the new one.
+    length = F.when(cut & (words < size), F.char_length("text")).otherwise(F.col("n_chars"))
+    taken = taken.withColumn("text", text).withColumn("n_chars", length)
+    return taken.select(*[F.col(c) if c in used else F.col("others").getField(c).alias(c) for c in docs.columns])

@@ -124,15 +124,34 @@ def test_targets_and_taken_words(spark):
         assert abs(taken - target) <= mixing.BLOCK_WORDS
 
 
-def test_mixed_documents_hold_the_taken_words(spark):
-    rows = [(i, f" a{i}\n b  c d{i} " * 9, "en", "s" if i % 3 else None, 1) for i in range(40)] + [(99, None, None, "s", None)]
-    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+def test_mixed_documents_are_whole(spark):
+    rows = [(i, f" a{i}\n b  c d{i} " * (i % 12), "en", "s" if i % 3 else None, 1, "x") for i in range(400)] + [(999, None, None, "s", None, "y")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long, mix string")
     out = mixing.mixed_documents(docs)
-    plan = {r.doc_id: r.mix for r in mixing.mix(docs).collect()}
-    words = {}
-    for r in out.collect():
-        assert rows[r.doc_id][1].startswith(r.text)
-        words[r.doc_id] = words.get(r.doc_id, 0) + len(r.text.split())
     assert out.columns == docs.columns
-    assert words == {i: m.first + m.second for i, m in plan.items() if m.first}
+    found = out.collect()
+    assert {tuple(r) for r in found} <= set(rows)
+    plan = mixing.mix(docs.drop("mix")).groupBy("source").agg(F.sum(F.col("mix.first") + F.col("mix.second"))).collect()
+    for source, taken in plan:
+        # Off by at most half a text in each round.
+        assert abs(sum(len(r.text.split()) for r in found if r.source == source) - taken) <= 48
     assert mixing.mixed_documents(docs.limit(0)).count() == 0
+
+
+def test_a_text_longer_than_its_allotment_is_cut(spark):
+    rows = [(1, " w" * 100_000, "en", "a", 200_000), (2, "x y " * 2000, "en", "b", 8000), (3, "x", "en", "c", 1)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    shares = {r.doc_id: r.mix.first for r in mixing.mix(docs).collect()}
+    cut = spark.createDataFrame([(4, " w" * 100_000, "en", "d", 200_000)] + [(i, "v " * 9000, "en", "e", 18_000) for i in range(5, 105)], docs.schema)
+    for frame in (docs, cut):
+        plan = {r.doc_id: r.mix for r in mixing.mix(frame).collect()}
+        for row in mixing.mixed_documents(frame).collect():
+            words = len(row.text.split())
+            assert words == plan[row.doc_id].size or (words in (plan[row.doc_id].first, plan[row.doc_id].second) and row.n_chars == len(row.text))
+    assert shares[1] == 100_000
+
+
+def test_texts_without_words_are_spread(spark):
+    docs = spark.range(20_000).select(F.col("id").alias("doc_id"), F.lit(" ").alias("text"), F.lit("s").alias("source"))
+    assert "THEN _piece" in mixing.mix(docs)._jdf.queryExecution().analyzed().toString()
+    assert mixing.mix(docs).where("mix.first + mix.second > 0").isEmpty()
