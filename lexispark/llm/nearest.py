@@ -4,7 +4,9 @@ Rows are dealt evenly into shards of bounded size. Each shard holds a forest: pe
 the rows' long hash strings (one bit per random hyperplane) in sorted order. A query
 descends every tree to the rows that share its longest prefix, then ascends all trees
 together, one bit at a time, until the matching ranges hold enough rows. Those rows are
-scored exactly, and the best of all shards are merged.
+scored exactly, and the best of all shards are merged. No query scores fewer than
+``LEAST_SCORED`` different rows of a shard that has them, so copies of the query don't hide
+other neighbours, and small tables are searched completely.
 
 A query looks at the same share of every shard at any size of the table, so recall does
 not change with growth. Rows with equal vectors share all hashes and are found together.
@@ -31,6 +33,7 @@ NEIGHBOURS = 5
 TREES = 32
 BITS = 32
 REACH = 0.75
+LEAST_SCORED = 128
 SHARD_ROWS = 4096
 QUERY_ROWS = 4096
 SEED = 7
@@ -55,9 +58,10 @@ class HashForest:
             out[start : start + 1024] = signs @ value
         return out
 
-    def candidates(self, unit: np.ndarray, wanted: float):
+    def candidates(self, unit: np.ndarray, wanted: float, least: int = LEAST_SCORED):
         """Yield, per query, the rows in reach: all trees' matches of the longest prefix
-        at which they hold ``wanted`` rows, counting a row once per tree."""
+        at which they hold ``wanted`` rows, counting a row once per tree, and ``least``
+        different ones."""
         keys = self.hashes(unit)
         starts = np.zeros((self.bits + 1, *keys.shape), dtype=np.int64)
         ends = np.full((self.bits + 1, *keys.shape), len(self.keys), dtype=np.int64)
@@ -74,8 +78,12 @@ class HashForest:
                 break
         for q, length in enumerate(chosen):
             found = np.zeros(len(self.keys), dtype=bool)
-            for t in range(self.trees):
-                found[self.order[starts[length, q, t] : ends[length, q, t], t]] = True
+            while True:
+                for t in range(self.trees):
+                    found[self.order[starts[length, q, t] : ends[length, q, t], t]] = True
+                if not length or np.count_nonzero(found) >= least:
+                    break
+                length -= 1
             yield np.flatnonzero(found)
 
 
@@ -125,7 +133,7 @@ def nearest(
         row_ids, query_ids, row_units, query_units = ids[~asks], ids[asks], unit[~asks], unit[asks]
         out = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
         if len(row_ids) and len(query_ids):
-            found = HashForest(row_units).candidates(query_units, reach * len(row_ids))
+            found = HashForest(row_units).candidates(query_units, reach * len(row_ids), max(LEAST_SCORED, k + 1))
             for query, unit, near in zip(query_ids, query_units, found):
                 near = near[row_ids[near] != query]
                 scores = np.einsum("nd,d->n", row_units[near], unit)

@@ -44,6 +44,19 @@ def test_nearest_with_full_reach_is_exact(vectors):
             assert [(-round(r.score, 12), r.vec_id) for r in found] == want
 
 
+@pytest.mark.parametrize("n", [1, 2, 6, 40, 100])
+def test_small_tables_are_searched_completely(spark, n):
+    """Half of the rows are copies of the first one."""
+    rows = clustered(n)
+    rows[: n // 2] = rows[0]
+    vectors = spark.createDataFrame([(i, [float(x) for x in v], 1, 0, "x") for i, v in enumerate(rows)], SCHEMA)
+    got = nearest(vectors, vectors["vec_id"] % 3 == 0).collect()
+    unit = rows.astype(np.float64) / np.linalg.norm(rows.astype(np.float64), axis=1, keepdims=True)
+    for query in range(0, n, 3):
+        want = sorted((-round(float(unit[i] @ unit[query]), 10), i) for i in range(n) if i != query)[:5]
+        assert sorted((-round(r.score, 10), r.vec_id) for r in got if r.query_id == query) == want
+
+
 def test_recall_of_default_reach(spark, mid_dir):
     vectors = spark.read.parquet(f"{mid_dir}/embeddings.parquet")
     near = {(r.query_id, r.vec_id) for r in nearest_embeddings(spark, mid_dir).collect()}
