@@ -15,16 +15,27 @@ from lexispark.llm.simhash import distinct_documents
 from lexispark.llm.storage import stored, table
 from lexispark.llm.toxicity import without_toxic
 
+# Texts handed to a Python worker at once. Spark's default of 10,000 takes a worker hundreds
+# of megabytes where texts are long.
+TEXTS_AT_ONCE = 500
+
+
+def limit_batches(spark: SparkSession) -> None:
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", TEXTS_AT_ONCE)
+
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    limit_batches(spark)
     return good_documents(docs, table(spark, sf_dir, "labels"))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    limit_batches(spark)
     return without_toxic(docs, table(spark, sf_dir, "labels"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    limit_batches(spark)
     return distinct_documents(docs)
 
 
@@ -33,6 +44,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    limit_batches(spark)
     return encoded_documents(docs)
 
 
