@@ -63,7 +63,7 @@ class Words:
                 parts.append(self._numbered(waiting, numbers))
                 waiting, size = [], 0
         parts.append(self._numbered(waiting, numbers))
-        self.ids = np.concatenate([*parts, [0]])
+        self.ids = np.concatenate([*parts, np.zeros(1, np.int32)])
         self.words = list(numbers)
         seed = xxhash.xxh64_intdigest(language)
         self.hashes = np.array([xxhash.xxh64_intdigest(w, seed) for w in self.words], dtype=np.uint64)
@@ -71,12 +71,11 @@ class Words:
     @staticmethod
     def _numbered(texts: list[bytes], numbers: defaultdict) -> np.ndarray:
         words = _BREAK.join([*texts, b""]).translate(_FOLDED).replace(_BREAK, b" \xff ").split()
-        return np.fromiter(map(numbers.__getitem__, words), dtype=np.int64, count=len(words))
+        return np.fromiter(map(numbers.__getitem__, words), dtype=np.int32, count=len(words))
 
     def phrases(self, keep: Callable[[np.ndarray, np.ndarray], np.ndarray], max_words: int = MAX_WORDS):
         """Yield (length, first places, counts, hashes) of the phrases of 1 to ``max_words``
         words that ``keep`` chooses by count and hash, among those whose parts were chosen."""
-        codes = np.where(self.ids > 0, self.ids, -1)
         places, keys = np.flatnonzero(self.ids), self.ids[self.ids > 0]
         for length in range(1, max_words + 1):
             _, first, inverse, counts = np.unique(keys, return_index=True, return_inverse=True, return_counts=True)
@@ -90,10 +89,11 @@ class Words:
                 return
             yield length, first[kept], counts[kept], hashes[kept]
             # A longer phrase is known by the kept phrases that start at its first two words.
-            codes = np.full(len(self.ids), -1)
-            codes[places] = np.where(kept, kept.cumsum() - 1, -1)[inverse]
+            codes = np.full(len(self.ids), -1, dtype=np.int32)
+            codes[places] = np.where(kept, kept.cumsum() - 1, -1).astype(np.int32)[inverse]
+            del inverse, keys
             places = np.flatnonzero((codes[:-1] >= 0) & (codes[1:] >= 0))
-            keys = codes[places] * int(kept.sum()) + codes[places + 1]
+            keys = codes[places] * np.int64(kept.sum()) + codes[places + 1]
 
     def text(self, first: int, length: int) -> bytes:
         return b" ".join([self.words[i] for i in self.ids[first : first + length].tolist()])
