@@ -38,7 +38,7 @@ def text_label_counts(
     return label_counts(text_keys(df, text_col, group_cols), lexicon, rule, group_cols)
 
 
-def _post_tallies(
+def post_tallies(
     spark: SparkSession,
     base_dir: str,
     lexicon_name: str,
@@ -62,7 +62,7 @@ def _post_counts(
     spark: SparkSession, base_dir: str, lexicon_name: str, rule: str, group_cols: Sequence[str] = (), **options
 ) -> DataFrame:
     """(group..., label, n) over the post feed, each post counted once."""
-    tallies = _post_tallies(spark, base_dir, lexicon_name, rule, group_cols, **options)
+    tallies = post_tallies(spark, base_dir, lexicon_name, rule, group_cols, **options)
     groups = [*group_cols, *options.get("derived", {})]
     return regroup(tallies, groups).select(*groups, "label", "n")
 
@@ -119,7 +119,7 @@ def hashtag_topic_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     multiplied token by token.
     """
     tags = {"tags": F.array_compact(F.array_distinct("hashtags"))}
-    per_post = _post_tallies(spark, base_dir, TOPICS, "first", derived=tags)
+    per_post = post_tallies(spark, base_dir, TOPICS, "first", derived=tags)
     per_tag = per_post.select(F.explode("tags").alias("hashtag"), "match_rule", "lexicon", "label", "n", "priority")
     return regroup(per_tag, ["hashtag"]).select("hashtag", "label", "n")
 
@@ -128,7 +128,7 @@ def moderation_flagged_posts(spark: SparkSession, base_dir: str) -> DataFrame:
     """(post_id, author_id, posted_at, hits, labels) of posts that hit the moderation
     lists: total hits, and the distinct labels hit in ascending priority."""
     cols = ["post_id", "author_id", "posted_at"]
-    per_label = _post_tallies(spark, base_dir, MODERATION, "all", cols)
+    per_label = post_tallies(spark, base_dir, MODERATION, "all", cols)
     return per_label.groupBy(*cols).agg(
         F.sum("n").alias("hits"),
         F.array_sort(F.collect_list(F.struct("priority", "label"))).alias("_labels"),

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lexispark.functions.text import clean_text, match_key, split_tokens_of
-from lexispark.operators.matching import keyed_entries, lexicon_fits_broadcast
+from lexispark.operators.matching import first_match_winners, keyed_entries, lexicon_fits_broadcast
 from lexispark.operators.sizing import fits_broadcast
-from lexispark.operators.tokens import tokenize
+from lexispark.operators.tokens import token_keys, tokenize
 from lexispark.plans.corpus_counts import SENTIMENT, with_collection
 from lexispark.plans.inputs import corpus_lines, load_lexicon
+from lexispark.sources.scratch import stored_rows
 from lexispark.sources.tables import Lexicon, read_table
 
 
@@ -108,3 +109,39 @@ def top_by_occurrences(counts: DataFrame, k: int = 100) -> DataFrame:
 def top_unmatched_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
     """The 100 most frequent tokens no sentiment entry matches: candidates for the lists."""
     return top_by_occurrences(unmatched_token_counts(spark, base_dir), 100)
+
+
+def candidate_polarity_of(keys: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """(word, lines, positive_lines, negative_lines, polarity) of words that no entry matches.
+
+    ``keys`` has the match key of every token with its ``line_id``. A line's distinct words
+    are put together with whether it holds Positive and Negative ones, copies of the line
+    included; words are then counted over lines, partially within tasks, so a word that
+    stands in most lines is a few counts a task.
+    """
+    winners = first_match_winners(lexicon).select("key", "label")
+    if lexicon_fits_broadcast(lexicon):
+        winners = F.broadcast(winners)
+    unlisted = F.when(F.col("label").isNull() & (F.col("key") != ""), F.col("key"))
+    per_line = keys.join(winners, "key", "left").groupBy("line_id").agg(
+        F.collect_set(unlisted).alias("words"),
+        F.coalesce(F.bool_or(F.col("label") == "Positive"), F.lit(False)).alias("positive"),
+        F.coalesce(F.bool_or(F.col("label") == "Negative"), F.lit(False)).alias("negative"),
+    )
+    # The empty word stands for the line itself and counts the totals.
+    words = F.explode(F.array_append("words", F.lit(""))).alias("word")
+    counts = per_line.select(words, "positive", "negative").groupBy("word").agg(
+        F.count("*").alias("lines"), F.count_if("positive").alias("positive_lines"), F.count_if("negative").alias("negative_lines")
+    )
+    counts = stored_rows(counts, "word-lines")
+    totals = counts.where("word = ''").select(F.col("positive_lines").alias("p"), F.col("negative_lines").alias("n"))
+    polarity = (F.col("positive_lines") + 0.5) * (F.col("n") + 0.5) / ((F.col("negative_lines") + 0.5) * (F.col("p") + 0.5))
+    # One row of totals.
+    return counts.where("word <> ''").join(F.broadcast(totals)).withColumn("polarity", polarity).drop("p", "n")
+
+
+def lexicon_candidate_polarity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Words that no sentiment list holds, by whether they share lines with Positive words
+    (polarity above 1) or with Negative ones (below 1): suggestions for new entries."""
+    keys = token_keys(corpus_lines(spark, base_dir, "line_id", "line"), "line", keep=["line_id"])
+    return candidate_polarity_of(keys, load_lexicon(spark, base_dir, SENTIMENT))

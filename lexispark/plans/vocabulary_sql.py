@@ -32,3 +32,20 @@ TOP_UNMATCHED_TOKENS = f"""WITH u AS ({UNMATCHED_TOKEN_COUNTS})
 SELECT CAST(row_number() OVER (ORDER BY occurrences DESC, token) AS INTEGER) AS rank_no,
        token, occurrences
 FROM u ORDER BY occurrences DESC, token LIMIT 100"""
+
+LEXICON_CANDIDATE_POLARITY = f"""WITH {LEXICON_CTE},{tokens_cte("(SELECT DISTINCT ON (line_id) * FROM corpus_lines)", "line_id")},
+labelled AS (
+  SELECT DISTINCT t.line_id, t.key, w.label
+  FROM keyed_tokens t LEFT JOIN (SELECT * FROM winners WHERE lexicon = 'sentiment') w ON t.key = w.key
+),
+line_flags AS (
+  SELECT line_id, coalesce(bool_or(label = 'Positive'), false) AS pos, coalesce(bool_or(label = 'Negative'), false) AS neg
+  FROM labelled GROUP BY line_id
+),
+totals AS (SELECT count(*) FILTER (pos) AS p, count(*) FILTER (neg) AS n FROM line_flags),
+words AS (
+  SELECT key AS word, count(*) AS lines, count(*) FILTER (pos) AS pl, count(*) FILTER (neg) AS nl
+  FROM labelled JOIN line_flags USING (line_id) WHERE label IS NULL AND key <> '' GROUP BY key
+)
+SELECT word, lines, pl, nl, (pl + 0.5::DOUBLE) * (n + 0.5::DOUBLE) / ((nl + 0.5::DOUBLE) * (p + 0.5::DOUBLE)) AS polarity
+FROM words, totals"""

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -21,3 +21,10 @@ def shared_root(spark: SparkSession) -> str:
 def fresh_folder(spark: SparkSession, name: str) -> str:
     """A path under the shared root that does not exist yet, unique to this call."""
     return f"{shared_root(spark)}/lexispark/{name}-{uuid.uuid4().hex}"
+
+
+def stored_rows(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a fresh folder and read it back: later steps don't repeat its work."""
+    path = fresh_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
