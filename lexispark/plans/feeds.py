@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lexispark.functions.text import utc_day
@@ -182,3 +182,61 @@ def moderation_list_agreement(spark: SparkSession, base_dir: str) -> DataFrame:
         F.try_divide(tp, tp + fp).alias("precision"),
         F.try_divide(tp, F.lit(totals["toxic"])).alias("recall"),
     )
+
+
+BURST_SECONDS = 24 * 3600
+
+
+def bursts_of(flagged: DataFrame) -> DataFrame:
+    """(author_id, started_at, ended_at, posts, hits) of (author_id, post_id, posted_at, hits).
+
+    Three posts in a row within 24 hours belong together, as do triples that share a post.
+    Only flagged posts reach the windows, which run over each author's posts in time order.
+    """
+    by_time = Window.partitionBy("author_id").orderBy("posted_at", "post_id")
+    seconds = (F.unix_micros(F.lead("posted_at", 2).over(by_time)) - F.unix_micros("posted_at")) / 1_000_000
+    starts = lambda posts_ago: F.lag("starts", posts_ago, False).over(by_time)
+    # A post is tied to the one before it by a triple that holds both.
+    return (
+        flagged.withColumn("starts", F.coalesce(seconds <= BURST_SECONDS, F.lit(False)))
+        .withColumn("tied", starts(1) | starts(2))
+        .withColumn("burst", F.count_if(~F.col("tied")).over(by_time.rowsBetween(Window.unboundedPreceding, 0)))
+        .where(F.col("starts") | F.col("tied"))
+        .groupBy("author_id", "burst")
+        .agg(
+            F.min("posted_at").alias("started_at"), F.max("posted_at").alias("ended_at"),
+            F.count("*").alias("posts"), F.sum("hits").alias("hits"),
+        )
+        .drop("burst")
+    )
+
+
+def moderation_bursts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Authors with three or more posts that hit the moderation lists within any 24 hours,
+    one row for each such burst."""
+    return bursts_of(moderation_flagged_posts(spark, base_dir))
+
+
+def author_topic_shift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """(author_id, month, label, n, share, previous_share, change): every author's topic shares
+    by UTC month, next to those of the month before, from their first post to their last.
+
+    Months without posts are filled in, so that the row before is always the month before.
+    """
+    month = F.trunc(utc_day("posted_at"), "month")
+    counts = _post_counts(spark, base_dir, TOPICS, "first", ["author_id"], derived={"month": month})
+    posts = read_table(spark, base_dir, "posts").groupBy("author_id").agg(F.min(month).alias("first"), F.max(month).alias("last"))
+    labels = read_table(spark, base_dir, "word_lists").where(F.col("lexicon") == TOPICS)
+    labels = labels.agg(F.sort_array(F.collect_set("label")).alias("labels"))
+    every = F.explode(F.sequence("first", "last", F.expr("interval 1 month"))).alias("month")
+    # One row holding the few labels of a lexicon.
+    rows = posts.select("author_id", every).join(F.broadcast(labels)).select("author_id", "month", F.explode("labels").alias("label"))
+    share = F.try_divide(F.col("n"), F.sum("n").over(Window.partitionBy("author_id", "month")))
+    before = F.lag("share").over(Window.partitionBy("author_id", "label").orderBy("month"))
+    return (
+        rows.join(counts, ["author_id", "month", "label"], "left")
+        .withColumn("n", F.coalesce("n", F.lit(0)))
+        .withColumn("share", share)
+        .withColumn("previous_share", before)
+        .withColumn("change", F.col("share") - F.col("previous_share"))
+    )

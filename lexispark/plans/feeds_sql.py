@@ -47,3 +47,45 @@ UNIQUE_POST_ROWS = f"SELECT * FROM {UNIQUE_POSTS}"
 
 AUTHOR_MODERATION_TOTALS = all_match_sql("moderation", lines_of(UNIQUE_POSTS, "author_id"), "author_id")
 DOCUMENT_TOPIC_COUNTS = first_match_sql("topics", lines_of("documents", "doc_id"), "doc_id")
+
+_MONTHLY = first_match_sql(
+    "topics",
+    lines_of(UNIQUE_POSTS, "{'a': author_id, 'm': CAST(date_trunc('month', CAST(posted_at AS DATE)) AS DATE)} AS g"),
+    "g",
+)
+AUTHOR_TOPIC_SHIFT = f"""WITH counts AS ({_MONTHLY}),
+months AS (
+  SELECT author_id, CAST(unnest(generate_series(date_trunc('month', min(CAST(posted_at AS DATE))),
+                                                date_trunc('month', max(CAST(posted_at AS DATE))), INTERVAL 1 MONTH)) AS DATE) AS month
+  FROM posts GROUP BY author_id
+),
+filled AS (
+  SELECT author_id, month, label, CAST(coalesce(n, 0) AS BIGINT) AS n
+  FROM months CROSS JOIN (SELECT DISTINCT label FROM word_lists WHERE lexicon = 'topics') l
+  LEFT JOIN (SELECT g.a AS author_id, g.m AS month, label, n FROM counts) c USING (author_id, month, label)
+),
+shares AS (
+  SELECT *, n / nullif(sum(n) OVER (PARTITION BY author_id, month), 0)::DOUBLE AS share FROM filled
+)
+SELECT s.*, p.share AS previous_share, s.share - p.share AS change
+FROM shares s LEFT JOIN shares p
+  ON p.author_id = s.author_id AND p.label = s.label AND p.month = CAST(s.month - INTERVAL 1 MONTH AS DATE)"""
+
+# Every three flagged posts within 24 hours form a cluster; a burst starts at a cluster's first
+# post that no cluster reaches from before.
+MODERATION_BURSTS = f"""WITH f AS ({MODERATION_FLAGGED_POSTS}),
+numbered AS (SELECT *, row_number() OVER (PARTITION BY author_id ORDER BY posted_at, post_id) AS i FROM f),
+clusters AS (
+  SELECT a.author_id, a.i FROM numbered a JOIN numbered c ON c.author_id = a.author_id AND c.i = a.i + 2
+  WHERE c.posted_at - a.posted_at <= INTERVAL 24 HOUR
+),
+firsts AS (
+  SELECT author_id, i FROM clusters c
+  WHERE NOT EXISTS (SELECT 1 FROM clusters b WHERE b.author_id = c.author_id AND b.i IN (c.i - 1, c.i - 2))
+),
+members AS (
+  SELECT n.*, (SELECT max(s.i) FROM firsts s WHERE s.author_id = n.author_id AND s.i <= n.i) AS burst
+  FROM numbered n
+  WHERE EXISTS (SELECT 1 FROM clusters c WHERE c.author_id = n.author_id AND c.i IN (n.i, n.i - 1, n.i - 2))
+)
+SELECT author_id, min(posted_at), max(posted_at), count(*), CAST(sum(hits) AS BIGINT) FROM members GROUP BY author_id, burst"""

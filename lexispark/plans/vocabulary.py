@@ -145,3 +145,41 @@ def lexicon_candidate_polarity(spark: SparkSession, base_dir: str) -> DataFrame:
     (polarity above 1) or with Negative ones (below 1): suggestions for new entries."""
     keys = token_keys(corpus_lines(spark, base_dir, "line_id", "line"), "line", keep=["line_id"])
     return candidate_polarity_of(keys, load_lexicon(spark, base_dir, SENTIMENT))
+
+
+def near_misses(words: DataFrame, entries: DataFrame) -> DataFrame:
+    """(word, entry) of all ``words`` (``word``) and ``entries`` (``entry``) that one inserted,
+    deleted or replaced character makes equal.
+
+    Strings are compared through what is left of them without one character, so each word
+    meets only entries that it is near to: a word without a character equals the entry, the
+    word equals the entry without one, or both are equal without the character at one place.
+    """
+
+    def keyed(df: DataFrame, col: str, whole: int, cut: int) -> DataFrame:
+        text = F.col(col)
+        without = lambda i: F.concat(F.substring(text, F.lit(1), i - 1), F.substring(text, i + 1, F.length(text)))
+        places = F.when(F.length(text) > 0, F.sequence(F.lit(1), F.length(text)))
+        forms = [
+            F.array(F.struct(F.lit(whole).alias("kind"), F.lit(0).alias("at"), text.alias("rest"))),
+            F.transform(places, lambda i: F.struct(F.lit(cut).alias("kind"), F.lit(0).alias("at"), without(i).alias("rest"))),
+            F.transform(places, lambda i: F.struct(F.lit(2).alias("kind"), i.alias("at"), without(i).alias("rest"))),
+        ]
+        return df.select(col, F.explode(F.array_distinct(F.concat(*forms))).alias("form")).select(col, "form.*")
+
+    index = keyed(entries.select("entry").distinct(), "entry", 1, 0)
+    if fits_broadcast(index, F.octet_length("rest") * 2 + F.octet_length("entry") * 2 + F.lit(64)):
+        index = F.broadcast(index)
+    near = keyed(words, "word", 0, 1).join(index, ["kind", "at", "rest"])
+    return near.where("word <> entry").select("word", "entry").distinct()
+
+
+def near_miss_entries(spark: SparkSession, base_dir: str) -> DataFrame:
+    """(word, label, entry_no, term, occurrences): corpus words that miss a sentiment entry by
+    one character, such as typos and plurals, to repair lists or cleaning."""
+    lexicon = load_lexicon(spark, base_dir, SENTIMENT)
+    entries = keyed_entries(lexicon).where(F.trim("term") != "").withColumnRenamed("key", "entry")
+    words = unmatched_token_counts(spark, base_dir).where("token <> ''").groupBy(match_key("token").alias("word"))
+    words = stored_rows(words.agg(F.sum("occurrences").alias("occurrences")), "unmatched-words")
+    near = near_misses(words.select("word"), entries)
+    return near.join(words, "word").join(entries, "entry").select("word", "label", "entry_no", "term", "occurrences")

@@ -5,8 +5,9 @@ from __future__ import annotations
 
 import pytest
 
-from lexispark.plans import corpus_counts, feeds, lexicon_reports, outputs, row_level, vocabulary
-from lexispark.plans import corpus_counts_sql, feeds_sql, lexicon_reports_sql, outputs_sql, row_level_sql, vocabulary_sql
+from lexispark.plans import corpus_counts, feeds, lexicon_reports, outputs, phrases, row_level, threads, vocabulary
+from lexispark.plans import corpus_counts_sql, feeds_sql, lexicon_reports_sql, outputs_sql, phrases_sql, row_level_sql
+from lexispark.plans import threads_sql, vocabulary_sql
 from oracle import assert_same_rows
 
 CASES = [
@@ -54,6 +55,11 @@ CASES = [
     (feeds.conversation_role_sentiment, feeds_sql.CONVERSATION_ROLE_SENTIMENT),
     (outputs.sentiment_totals_as_tsv, outputs_sql.SENTIMENT_TOTALS_AS_TSV),
     (outputs.topic_totals_as_tuples, outputs_sql.TOPIC_TOTALS_AS_TUPLES),
+    (phrases.unmatchable_entry_hits, phrases_sql.UNMATCHABLE_ENTRY_HITS),
+    (threads.post_thread_sentiment, threads_sql.POST_THREAD_SENTIMENT),
+    (vocabulary.lexicon_candidate_polarity, vocabulary_sql.LEXICON_CANDIDATE_POLARITY),
+    (feeds.moderation_bursts, feeds_sql.MODERATION_BURSTS),
+    (feeds.author_topic_shift, feeds_sql.AUTHOR_TOPIC_SHIFT),
 ]
 
 
@@ -84,8 +90,10 @@ def test_token_stats_without_broadcast(spark, small_dir):
         (corpus_counts.line_label_counts, corpus_counts_sql.LINE_LABEL_COUNTS),
         (feeds.post_label_counts, feeds_sql.POST_LABEL_COUNTS),
         (feeds.hashtag_topic_counts, feeds_sql.HASHTAG_TOPIC_COUNTS),
+        (phrases.unmatchable_entry_hits, phrases_sql.UNMATCHABLE_ENTRY_HITS),
+        (vocabulary.lexicon_candidate_polarity, vocabulary_sql.LEXICON_CANDIDATE_POLARITY),
     ],
-    ids=["deduplicated", "line_label_counts", "post_label_counts", "hashtag_topic_counts"],
+    ids=["deduplicated", "line_label_counts", "post_label_counts", "hashtag_topic_counts", "entry_hits", "candidates"],
 )
 def test_nothing_broadcast(spark, odd_dir, query, sql):
     spark.conf.set("lexispark.broadcast.maxBytes", "1")
