@@ -170,11 +170,16 @@ def civic_counts_by_collection(spark: SparkSession, base_dir: str) -> DataFrame:
 def topic_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
     """(topic, label, n): first-match sentiment counts over the lines that mention a topic.
 
-    Lines are read once and tallied with both lexicons; a line's few tallies, not its
-    text, are then joined with themselves by line.
+    Lines are read once and tallied with both lexicons. A line's few tallies, not its text,
+    are then put together: each of its topics gets all of its sentiment counts.
     """
     lines = with_row(read_table(spark, base_dir, "corpus_lines").select("line"))
     keys = token_keys(spread(lines), "line", keep=[ROW])
-    topics = tally(keys, load_lexicon(spark, base_dir, TOPICS), ("all",), [ROW]).select(ROW, F.col("label").alias("topic"))
-    per_line = tally(keys, load_lexicon(spark, base_dir, SENTIMENT), ("first",), [ROW])
-    return regroup(per_line.join(topics, ROW), ["topic"]).select("topic", "label", "n")
+    tallies = tally(keys, load_lexicon(spark, base_dir, TOPICS, SENTIMENT), ("all", "first"), [ROW])
+    of = lambda lexicon, rule: (F.col("lexicon") == lexicon) & (F.col("match_rule") == rule)
+    per_line = tallies.groupBy(ROW).agg(
+        F.collect_list(F.when(of(TOPICS, "all"), F.col("label"))).alias("topics"),
+        F.collect_list(F.when(of(SENTIMENT, "first"), F.struct("label", "n"))).alias("counts"),
+    )
+    per_topic = per_line.select(F.explode("topics").alias("topic"), "counts").select("topic", F.inline("counts"))
+    return per_topic.groupBy("topic", "label").agg(F.sum("n").alias("n"))

@@ -32,7 +32,7 @@ from lexispark.operators.tokens import text_to_lines, token_keys
 from lexispark.plans.tables import COUNTS_SCHEMA, VersionedTable
 from lexispark.sources.tables import Lexicon
 
-# Versions that may be added to an upsert table before it is written whole again.
+# Versions that may be added to a table before it is written whole again.
 MAX_ADDED = 50
 
 
@@ -125,7 +125,9 @@ def run_feed_table(posts: DataFrame, table_path: str, checkpoint_path: str) -> S
     table = VersionedTable(posts.sparkSession, table_path, posts.schema)
 
     def write(rows: DataFrame, name: str) -> None:
-        table.commit(name, rows.dropDuplicates(["post_id"]).join(table.read().select("post_id"), "post_id", "left_anti"))
+        new = rows.dropDuplicates(["post_id"]).join(table.read().select("post_id"), "post_id", "left_anti")
+        if table.commit(name, new) and len(commits := table.commits()) > MAX_ADDED:
+            table.commit(f"all up to {commits[-1][1]}", table.read().drop("version"), whole=True)
 
     return _start(posts, "append", checkpoint_path, write)
 

@@ -118,3 +118,8 @@ def test_command_line_runs_from_any_folder(tmp_path):
         argv = ["--input", str(tmp_path / name), "--output", str(tmp_path / f"out-{name}"), "--list", f"eco={tmp_path}/eco.txt"]
         assert subprocess.run([sys.executable, script, *argv], cwd=tmp_path, capture_output=True).returncode == status
     assert "eco\t1\n" in "".join(p.read_text() for p in (tmp_path / "out-in.txt").glob("part-*"))
+
+
+def test_topic_sentiment_reads_the_corpus_once(spark, small_dir):
+    plan = corpus_counts.topic_sentiment(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("corpus_lines.parquet") == 1

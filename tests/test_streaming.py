@@ -125,3 +125,13 @@ def test_a_new_stream_keeps_stored_posts_and_replaces_totals(spark, tmp_path, mo
     assert got == {("/a", "economic"): 3, ("/b", "politic"): 1}
     stored = sc.read_feed_table(spark, path("table"), schemas[1]).collect()
     assert sorted((r.post_id, r.text) for r in stored) == [(1, "old"), (2, "law"), (3, None)]
+
+
+def test_feed_table_is_rewritten_after_many_batches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sc, "MAX_ADDED", 3)
+    feed, table, ckpt = (str(tmp_path / n) for n in ("feed", "table", "ckpt"))
+    posts = spark.range(40).selectExpr("id % 30 as post_id", "cast(id as string) as text")
+    posts.repartition(9).write.parquet(feed)
+    sc.run_feed_table(sc.read_feed(spark, feed, posts.schema, files_per_batch=1), table, ckpt).awaitTermination()
+    assert sorted(r.post_id for r in sc.read_feed_table(spark, table, posts.schema).collect()) == list(range(30))
+    assert len(sc.VersionedTable(spark, table, posts.schema).commits()) <= 4
