@@ -55,7 +55,3 @@ def text_table(spark: SparkSession, base_dir: str, name: str, *cols: str) -> Dat
     """A table with a text column, pruned to ``cols``."""
     df = read_table(spark, base_dir, name)
     return spread(df.select(*(cols or df.columns)))
-
-
-def non_empty_text(df: DataFrame, text_col: str = "text") -> DataFrame:
-    return df.where(F.col(text_col) != "")
