@@ -125,7 +125,7 @@ def read_back(formatted: DataFrame) -> DataFrame:
     conv_id = formatted.schema["conv_id"]
     schema = pa.schema(
         [("conv_id", pa.int64() if isinstance(conv_id.dataType, T.LongType) else pa.string()), ("n_turns", pa.int64()), ("turns_sha256", pa.string()), ("loss_chars", pa.int64()), ("loss_sha256", pa.string()), ("formatted_chars", pa.int64())]
-    )
+    )
     ordered = formatted.repartition("conv_id").sortWithinPartitions("conv_id", "turn", "formatted")
     returns = f"conv_id {conv_id.dataType.simpleString()}, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
     return ordered.select("conv_id", "formatted", "loss_start", "loss_end").mapInArrow(run, returns)

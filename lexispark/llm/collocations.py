@@ -211,7 +211,7 @@ def collocations(
         .join(known.select("lang", F.col("phrase").alias("left"), F.col("f").alias("l")), ["lang", "left"])
         .join(known.select("lang", F.col("phrase").alias("right"), F.col("f").alias("r")), ["lang", "right"])
         .join(totals, "lang")
-    )
+    )
     # Decimal whole numbers of up to 38 digits.
     score = F.expr("(1000 * cast(a as decimal(18,0)) * cast(n as decimal(18,0))) div (cast(l as decimal(18,0)) * cast(r as decimal(18,0)))")
     weakest = F.min(F.struct(score.alias("score"), "cut", "l", "r", "n")).alias("weakest")

@@ -81,7 +81,7 @@ def tile_links(
             "g", "d", F.least("own", "their").alias("tile_a"), F.greatest("own", "their").alias("tile_b"),
             (F.col("own") <= F.col("their")).alias("first"), "id", "v",
         )
-    )
+    )
 
     def compare(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
         rows = rows.sort_by("id")

@@ -109,7 +109,7 @@ class TemplateJoin:
         extra = sorted({
             i for other, starts in wider for i, p in known
             if p in other.words - template.words and bisect_right(starts, i) > bisect_right(starts, i - 2 * other.size)
-        })
+        })
         own = [(i, p) for i, p in known if p in template.words]
         copies: dict[int, list[int]] = {}
         for i, p in own:
@@ -195,7 +195,7 @@ def scan(
     fields = {
         "n_words": pa.int64(), "n_base": pa.int64(), "first_word": pa.int64(), "last_word": pa.int64(),
         "base_labels": pa.string(), "labels": pa.string(), "score": pa.float64(),
-    }
+    }
 
     def scan_text(text: bytes) -> tuple:
         words = words_of(text)

@@ -106,7 +106,7 @@ def index_shards(repeated: DataFrame) -> DataFrame:
         arrays = {
             "sizes": index.sizes, "words": index.words, "before": index.before, "fingerprints": low[order],
             "documents": rows["documents"].to_numpy()[order], "keepers": rows["keeper"].to_numpy()[order],
-        }
+        }
         columns = {"shard": [rows["shard"][0].as_py()], "probes": [int(arrays["documents"].sum())]}
         return pa.table(columns | {name: [array.tobytes()] for name, array in arrays.items()})
 
@@ -135,14 +135,14 @@ def lines_to_drop(lines: DataFrame, min_documents: int, shard_keys: int, task_pr
         "shard", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"),
         none.alias("id"), none.alias("high"), none.alias("low"),
         arrays.alias("arrays"),
-    )
+    )
     # One small number a shard, so the table of parts is sent to all tasks.
     probes = (
         lines.withColumn("shard", shard)
         .join(F.broadcast(index.select("shard", "parts")), "shard")
         .select("shard", F.pmod(F.xxhash64("id"), "parts").alias("part"), "id", "high", "low",
                 F.lit(None).cast(carried.schema["arrays"].dataType).alias("arrays"))
-    )
+    )
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index, kept = None, {}

@@ -67,7 +67,7 @@ def apportion(parties: DataFrame, group: list[str], name: list[Column], weight:
     kept = [c for c in parties.columns if c not in group]
     return won.groupBy(*group, "_party").agg(
         *[F.first(c).alias(c) for c in kept], (F.first("_low") + F.count_if("_won")).alias("quota")
-    ).drop("_party")
+    ).drop("_party")
 
 
 def source_targets(sources: DataFrame) -> DataFrame:
@@ -117,7 +117,7 @@ def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_
     sources = sources.select(
         "source", "source_size", "target", F.col("quota").alias("blocks"),
         F.pow(F.lit(2), F.floor(F.log2(wanted))).cast("long").alias("shards"),
-    )
+    )
     pieces_of = sizes.join(sources, sizes["source"].eqNullSafe(sources["source"])).drop(sources["source"])
     pieces_of = pieces_of.withColumn("shard", F.col("piece") % F.col("shards"))
     shards = pieces_of.groupBy("source", "shard").agg(
@@ -132,7 +132,7 @@ def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_
             F.least(F.col("quota") * BLOCK_WORDS, MAX_REPEATS * F.col("shard_size")).alias("words"),
         ),
         "mixing-plan",
-    )
+    )
     plan = plan.select(F.col("_source"), F.col("piece").alias("_piece"), F.struct(*plan.columns[2:]).alias("_plan"))
     joined = sized.join(plan, sized[source_col].eqNullSafe(plan["_source"]) & (sized["_piece"] == plan["_piece"])).drop(plan["_piece"])
     line = (

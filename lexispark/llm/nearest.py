@@ -110,7 +110,7 @@ def nearest(
     rows = vectors.where(usable_vector(vector_col)).select(
         F.col(id_col).alias("id"), F.col(vector_col).alias("v"), F.size(vector_col).alias("d"),
         F.coalesce(is_query, F.lit(False)).alias("query"),
-    )
+    )
     sizes = rows.groupBy("d").agg(
         F.ceil(F.count("*") / shard_rows).alias("shards"), F.ceil(F.count_if("query") / query_rows).alias("blocks")
     )

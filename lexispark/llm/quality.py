@@ -36,7 +36,7 @@ MIN_SCORE = 0.3
 STATISTICS = (
     "length", "mean_word", "distinct_words", "repeated_next", "commonest_word", "capitals", "digits",
     "end_marks", "exclamations", "symbols", "bars", "line_ends", "repeated_lines", "other_scripts",
-)
+)
 _SYMBOLS = np.frombuffer(b"#$%&*+<=>@\\^_`{}~", dtype=np.uint8)
 _END_MARKS = np.frombuffer(b".,;:?", dtype=np.uint8)
 

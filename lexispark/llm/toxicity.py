@@ -45,7 +45,7 @@ WORDS = {
     "negation": "not no never neither nor isnt arent wasnt dont doesnt didnt cannot cant wont without nunca jamais nicht kein",
     "report": """said says say called calls call claimed claims wrote writes quoted quotes told tells reported reports
         alleged accused according dijo dit sagte""",
-}
+}
 
 # How likely a text is toxic that holds such a clause, before any labelled text is seen,
 # if it is aimed at nobody and if it is aimed at someone.

@@ -126,7 +126,7 @@ def path_templates(urls: DataFrame) -> DataFrame:
     judged = templates.join(branches, ["host", "branch"]).select(
         "host", "template",
         F.when((pooled("labelled") > 0) & (purity >= MIN_BLOCKED), "block").otherwise("allow").alias("verdict"),
-    )
+    )
     return shapes.select("host", "shape", "template").join(judged, ["host", "template"])
 
 
@@ -155,7 +155,7 @@ def judge(pages: DataFrame, url_col: str = "url", rules: tuple[Rule, ...] = RULE
             F.coalesce("_rule.verdict", "_learned.verdict", F.lit("allow")).alias("verdict"),
             F.array_join("_learned.template", "/").alias("template"),
         ).alias("judged"),
-    )
+    )
 
 
 def judged_pages(spark: SparkSession, base_dir: str) -> DataFrame:

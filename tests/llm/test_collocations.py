@@ -24,7 +24,7 @@ def plain(rows: list[tuple], min_count: int, top: int) -> list[tuple]:
     for lang, f in counts.items():
         candidates = {p: a for p, a in f.items() if len(p) > 1 and a >= min_count}
         inside = {p[i:j] for p, a in candidates.items() for i in range(len(p)) for j in range(i + 2, len(p) + 1)
-                  if j - i < len(p) and a >= candidates[p[i:j]]}
+                  if j - i < len(p) and a >= candidates[p[i:j]]}
         ranked = []
         for p in candidates.keys() - inside:
             score, cut = min((1000 * f[p] * total[lang] // (f[p[:k]] * f[p[k:]]), k) for k in range(1, len(p)))

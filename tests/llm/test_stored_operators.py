@@ -19,7 +19,7 @@ def verdicts(spark, urls: list, **kwargs) -> list:
 
 def test_hosts_paths_and_rules(spark):
     got = verdicts(spark, [None, "no scheme", "http://", "x://A.NET/es/1?q#f", "http://www.example.com/en/", "http://b.example.com/en/x://y",
-                           "http://acom/", "http://example.com", "http://example.com?/en/", "http://É.com/ü#a"])
+                           "http://acom/", "http://example.com", "http://example.com?/en/", "http://É.com/ü#a"])
     assert [(r.host, r.path, r.rule, r.verdict) for r in got] == [
         ("", "", None, "allow"),
         ("", "", None, "allow"),
