@@ -160,11 +160,12 @@ def tally(
     group_cols: Sequence[str] = (),
     *,
     key_col: str = "key",
+    count_col: str | None = None,
 ) -> DataFrame:
     """Label counts of token occurrences, per group, lexicon and match rule.
 
     ``keys`` has one row per token occurrence with its match key in ``key_col`` and the
-    grouping columns. Returns (group..., match_rule, lexicon, label, n, priority), where
+    grouping columns, or stands for as many occurrences as ``count_col`` says. Returns (group..., match_rule, lexicon, label, n, priority), where
     ``priority`` is the label's priority (null for a fallback seen only through misses).
     The counts add up over any split of the input: summing ``n`` of two tallies per key
     gives the tally of the union, zero rows included, so results can be re-grouped or
@@ -173,20 +174,21 @@ def tally(
     rules = _check_rules(rules)
     group_cols = list(group_cols)
     dictionary = build_dictionary(lexicon, rules).withColumnRenamed("key", key_col)
+    occurrences = F.col(count_col) if count_col else F.lit(1).cast("long")
     if lexicon_fits_broadcast(lexicon):
         joined = keys.join(F.broadcast(dictionary), key_col, "left")
-        weight = F.lit(1).cast("long")
+        weight = occurrences
     elif keys.isStreaming:
         # A stream cannot aggregate before a join, so large lists are joined per token,
         # and each key's tokens are dealt to several tasks.
         salts = F.explode(F.sequence(F.lit(0), F.lit(STREAM_SALTS - 1)))
         salted = keys.withColumn("_salt", F.floor(F.rand(seed=1) * STREAM_SALTS).cast("int"))
         joined = salted.join(dictionary.withColumn("_salt", salts), [key_col, "_salt"], "left")
-        weight = F.lit(1).cast("long")
+        weight = occurrences
     else:
         # Collapse repeated keys first, so a key holding a large share of the corpus is
         # one row per group and task before the shuffle join with the word lists.
-        pre = keys.groupBy(*group_cols, key_col).agg(F.count(F.lit(1)).alias("_c"))
+        pre = keys.groupBy(*group_cols, key_col).agg(F.sum(occurrences).alias("_c"))
         joined = pre.join(dictionary, key_col, "left")
         weight = F.col("_c")
     exploded = joined.select(

@@ -208,7 +208,7 @@ def bursts_of(flagged: DataFrame) -> DataFrame:
             F.count("*").alias("posts"), F.sum("hits").alias("hits"),
         )
         .drop("burst")
-    )
+    )
 
 
 def moderation_bursts(spark: SparkSession, base_dir: str) -> DataFrame:

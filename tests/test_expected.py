@@ -21,13 +21,13 @@ DAY = dt.datetime(2026, 1, 1, 23, tzinfo=dt.timezone.utc)
 # the topic "social" also serves the lexicon "moderation".
 LISTS = [("/eco", "topics", "economic", 0), ("/pol", "topics", "politic", 1), ("/soc", "topics", "social", 2),
          ("/neg", "sentiment", "Negative", 0), ("/pos", "sentiment", "Positive", 1), ("/stop", "sentiment", "Stop", 2),
-         ("/soc", "moderation", "insult", 0), ("/none", "moderation", "threat", 1)]
+         ("/soc", "moderation", "insult", 0), ("/none", "moderation", "threat", 1)]
 ENTRIES = [("/eco", 1, "tax"), ("/eco", 2, "tax"), ("/pol", 1, "TAX"), ("/pol", 2, "vote"), ("/soc", 1, "school"),
-           ("/neg", 1, "bad"), ("/pos", 1, "good"), ("/pos", 2, "very good"), ("/stop", 1, "the")]
+           ("/neg", 1, "bad"), ("/pos", 1, "good"), ("/pos", 2, "very good"), ("/stop", 1, "the")]
 LINES = [(1, "/a", 1, "the Tax is bad.", DAY), (2, "/a", 2, "good vote", DAY), (1, "/a", 1, "the Tax is bad.", DAY),
-         (3, "/b", 1, "nothing", DAY), (4, "/b", 2, None, DAY)]
+         (3, "/b", 1, "nothing", DAY), (4, "/b", 2, None, DAY)]
 POSTS = [(10, 1, DAY, DAY, "en", "tax\ngood", None, ["x", "x", "y"], None), (11, 1, DAY, DAY, None, "school bad", 10, None, None),
-         (11, 1, DAY, DAY, None, "school bad", 10, None, None), (12, 2, DAY, DAY, "fr", "hm", 99, ["y"], None)]
+         (11, 1, DAY, DAY, None, "school bad", 10, None, None), (12, 2, DAY, DAY, "fr", "hm", 99, ["y"], None)]
 
 
 @pytest.fixture(scope="module")
@@ -60,7 +60,7 @@ def test_tagging_rules(spark, tables):
     every = tag_all_matches(tokens, topics)
     assert sorted(map(tuple, every.collect())) == [
         ("TAX", "economic", 1), ("TAX", "economic", 1), ("TAX", "politic", 1), ("vote", "politic", 1)
-    ]
+    ]
     assert rows(label_totals(every)) == {("economic", 2), ("politic", 2)}
     assert rows(tag_first_match(tokens, topics)) == {("TAX", "economic", 1), ("vote", "politic", 1)}
     assert rows(tag_with_fallback(tokens, topics)) == {("TAX", "economic", 1), ("vote", "politic", 1), ("x", "social", 0)}
@@ -88,7 +88,7 @@ CASES = {
     },
     feeds.post_reply_sentiment: {(10, "Negative", 1), (10, "Stop", 0), (99, "Stop", 0)},
     feeds.moderation_list_agreement: {("insult", 1, 1, 1, 1, 0.5, 0.5), ("threat", 0, 0, 2, 2, None, 0.0), (None, 1, 1, 1, 1, 0.5, 0.5)},
-}
+}
 
 
 @pytest.mark.parametrize("analysis", CASES, ids=lambda f: f.__name__)
