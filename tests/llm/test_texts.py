@@ -206,6 +206,52 @@ def test_narrower_notices_beside_wider_ones(text, labels):
     assert {label for label, _ in found} == labels
 
 
+GNU_HEADER = """This program is free software: you can redistribute it and/or modify it under the terms of the
+GNU {} as published by the Free Software Foundation, either version {} of the License, or (at your option) any
+later version."""
+
+
+@pytest.mark.parametrize(
+    "text, labels",
+    [
+        (GNU_HEADER.format("General Public License", "3"), {"gpl-3.0"}),
+        (GNU_HEADER.format("General Public License", "2"), {"gpl-2.0"}),
+        (GNU_HEADER.format("General Public License", "4"), set()),
+        (GNU_HEADER.format("Lesser General Public License", "2.1"), {"lgpl-2.1"}),
+        (GNU_HEADER.format("Lesser General Public License", "3"), {"lgpl-3.0"}),
+        (GNU_HEADER.format("Affero General Public License", "3"), {"agpl-3.0"}),
+        ("This work is licensed under the GNU General Public License, version 2", set()),
+        ("This work is licensed under a Creative Commons Attribution 4.0 International License.", {"cc-by-4.0"}),
+        ("Licensed under the Creative Commons Attribution-ShareAlike 4.0 International License.", {"cc-by-sa-4.0"}),
+        ("Licensed under the Creative Commons Attribution 3.0 International License.", set()),
+        (
+            "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby "
+            "granted, provided that the above copyright notice and this permission notice appear in all copies.",
+            {"isc"},
+        ),
+    ],
+)
+def test_usual_notices_and_their_versions(text, labels):
+    text = "a b 1 2 3 " + "x " * 200 + text + " y" * 50
+    found = licenses.TemplateJoin(licenses.TEMPLATES, {}).matches(licenses.words_of(text.encode()))
+    assert {label for label, _ in found} == labels
+
+
+@settings(max_examples=200, deadline=None)
+@given(st.lists(st.sampled_from("a b 7 8 the of".split()), max_size=40))
+def test_telling_words_are_never_missing(words):
+    """The number, and the word that the second template has beyond the first."""
+    templates = {"narrow": ("a the of 7", "b the of 8"), "wide": "a the of 7 b"}
+    join = licenses.TemplateJoin(templates, {b"the": 9, b"of": 8}, 0.6)
+    words = [w.encode() for w in words]
+    found = join.matches(words)
+    for start in range(len(words)):
+        block = set(words[start : start + 10])
+        assert (("wide", start) in found) == ({b"7", b"b"} <= block and len(block & {b"a", b"the", b"of"}) >= 1)
+    for label, start in found:
+        assert label == "wide" or {b"7", b"8"} & set(words[start : start + 8])
+
+
 @settings(max_examples=200, deadline=None)
 @given(st.lists(st.sampled_from("a b c d e f g x y the of".split()), max_size=60))
 def test_template_filters_lose_no_block(words):
