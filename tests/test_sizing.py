@@ -35,3 +35,11 @@ def test_paths_relative_to_a_root(spark):
     )
     got = [r.file_path for r in relative_paths(df, "file:/data/run").collect()]
     assert got == ["/corpora/a.txt", "/b/c.gz", "/other/x.txt"]
+
+
+def test_local_paths_are_refused_on_clusters():
+    from lexispark.sources.scratch import on_one_machine
+
+    assert [on_one_machine("spark://host:7077", p) for p in ("/tmp/w", "file:/tmp/w", "hdfs://n/w", "s3a://b/w")] == [True, True, False, False]
+    assert not any(on_one_machine(m, "/tmp/w") for m in ("local", "local[*]", "local[4]"))
+    assert on_one_machine("local-cluster[2,1,1024]", "/tmp/w")
