@@ -4,8 +4,11 @@ batch result, and re-delivered posts count once however late they come."""
 from __future__ import annotations
 
 import datetime as dt
+import os
 import time
 
+import pytest
+
 from lexispark.plans.corpus_counts import corpus_label_counts
 from lexispark.sources.tables import lexicon_from_lists
 from lexispark.streaming import counts as sc
@@ -56,6 +59,29 @@ def test_upserts_keep_the_latest_row_per_key(spark, tmp_path):
     assert got == {("/a", "economic"): 3, ("/b", "politic"): 1, ("/c", "social"): 0}
 
 
+@pytest.fixture
+def many_partitions(spark):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "30")
+    yield max(spark.sparkContext.defaultParallelism, sc.MIN_STATE_PARTITIONS)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "30"
+    spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def state_partitions(checkpoint):
+    return sum(name.isdigit() for name in os.listdir(f"{checkpoint}/state/0"))
+
+
+def test_upserts_keep_their_state_in_a_partition_per_core(spark, tmp_path, many_partitions):
+    lexicon = lexicon_from_lists(spark, {"topics": TOPICS})
+    feed, table, ckpt = (str(tmp_path / n) for n in ("feed", "table", "ckpt"))
+    deliver(spark, [(f"/{i}", "tax") for i in range(40)], LINE_SCHEMA, feed)
+    keys = sc.line_keys(sc.read_feed(spark, feed, spark.createDataFrame([], LINE_SCHEMA).schema), ["file_path"])
+    sc.run_upserts(keys, lexicon, "first", table, ckpt, ["file_path"]).awaitTermination()
+    assert state_partitions(ckpt) == many_partitions
+    assert sc.read_upserted(spark, table, COUNT_SCHEMA).where("n = 1").count() == 40
+
+
 def test_late_copies_of_posts_count_once(spark, tmp_path):
     lexicon = lexicon_from_lists(spark, {"topics": TOPICS})
     feed, sink, ckpt, posts_table, posts_ckpt = (
