@@ -82,6 +82,16 @@ def test_upserts_keep_their_state_in_a_partition_per_core(spark, tmp_path, many_
     assert sc.read_upserted(spark, table, COUNT_SCHEMA).where("n = 1").count() == 40
 
 
+def test_totals_keep_their_state_in_a_partition_per_core(spark, tmp_path, many_partitions):
+    lexicon = lexicon_from_lists(spark, {"topics": TOPICS})
+    feed, sink, ckpt = (str(tmp_path / n) for n in ("feed", "sink", "ckpt"))
+    deliver(spark, [("/a", "tax vote"), ("/b", "tax")], LINE_SCHEMA, feed)
+    keys = sc.line_keys(sc.read_feed(spark, feed, spark.createDataFrame([], LINE_SCHEMA).schema))
+    sc.run_totals(keys, lexicon, "first", sink, ckpt).awaitTermination()
+    assert state_partitions(ckpt) == many_partitions
+    assert as_dict(sc.read_totals(spark, sink)) == {("economic",): 2, ("politic",): 1}
+
+
 def test_late_copies_of_posts_count_once(spark, tmp_path):
     lexicon = lexicon_from_lists(spark, {"topics": TOPICS})
     feed, sink, ckpt, posts_table, posts_ckpt = (
