corpus_collocations: count each word pair once, in small parts of the table

Symptom: tasks that count word pairs filled their memory and spilled to disk.
Evidence: 3 million lines, 6 tasks in 2 GB: 1075 MB spilled, in the stage that reads the lines and in two that add up counts. Pairs were grouped and shuffled twice, first by how often their line was delivered.
Fix: a pair is one text and grouped once, where a line delivered c times counts 1/c; the lines are read in parts of 8 MB.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1607 -> 1167 s, shuffle 4.62 -> 2.80 GB, spill 0.12 -> 0.00 GB, read 2.16 -> 2.03 GB, longest task 102 -> 12 s, peak JVM execution memory of a task 928 -> 201 MB; at 6 GB of input CPU 8038 -> 5425 s, shuffle 20.31 -> 15.59 GB, spill 8.18 -> 0.00 GB, read 10.41 -> 9.69 GB, longest task 150 -> 18 s, peak JVM execution memory of a task 1437 -> 503 MB; with hot keys, at 1 GB of input CPU 1506 -> 1204 s, shuffle 4.66 -> 2.80 GB, spill 0.00 -> 0.00 GB, read 2.16 -> 2.03 GB, longest task 66 -> 17 s, peak JVM execution memory of a task 928 -> 201 MB.

@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import re
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Largest estimated size of a side that is broadcast to every task. Above it the
@@ -37,3 +41,30 @@ def spread(df: DataFrame) -> DataFrame:
     """Deal a table read in too few partitions round-robin, if the session asks for it."""
     wanted = int(df.sparkSession.conf.get(MIN_PARTITIONS_CONF, "0"))
     return df.repartition(wanted) if wanted and df.rdd.getNumPartitions() < wanted else df
+
+
+MAX_SPLIT_CONF = "spark.sql.files.maxPartitionBytes"
+
+# Stored text that becomes 100 to 200 MB of words or word pairs in a task.
+SMALL_SPLIT_BYTES = 8 * 1024 * 1024
+
+
+def _size_in_bytes(text: str) -> int:
+    """A size as Spark's settings write it, such as 134217728b, 128m or 1gb."""
+    number, unit = re.fullmatch(r"(\d+)([kmgtp]?)b?", text.strip().lower()).groups()
+    return int(number) * 1024 ** " kmgtp".index(unit or " ")
+
+
+@contextmanager
+def small_splits(spark: SparkSession) -> Iterator[None]:
+    """Tables are read in many small parts by the jobs that run within.
+
+    For tasks that turn each row into many and hold them until they end: parts of the usual
+    size are more than their memory takes, and they spill. Row groups are never split.
+    """
+    usual = spark.conf.get(MAX_SPLIT_CONF)
+    spark.conf.set(MAX_SPLIT_CONF, str(min(_size_in_bytes(usual), SMALL_SPLIT_BYTES)))
+    try:
+        yield
+    finally:
+        spark.conf.set(MAX_SPLIT_CONF, usual)

@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexispark.functions.text import clean_text, match_key, split_tokens
-from lexispark.operators.sizing import fits_broadcast
+from lexispark.functions.text import TOKEN_SEPARATOR, clean_text, match_key, split_tokens
+from lexispark.operators.sizing import fits_broadcast, small_splits
 from lexispark.plans.inputs import corpus_lines
 from lexispark.sources.scratch import stored_rows
 
@@ -25,24 +25,27 @@ def _broadcast_if_small(df: DataFrame, row_bytes: Column) -> DataFrame:
 def pair_counts(lines: DataFrame) -> DataFrame:
     """(first_word, second_word, n) of successive words of (line_id, line), each line once.
 
-    Copies of a line are exact, so the pairs of lines delivered c times are counted with all
-    copies and divided by c. Only the ids of such lines are joined; texts aren't shuffled for it.
+    Copies of a line are exact, so each pair of a line delivered c times counts 1/c. Only the
+    ids of such lines are joined; texts aren't shuffled for it. Tasks hold every pair they
+    count, so a pair is one text, which is smaller than two: words hold no spaces.
     """
     copies = lines.groupBy("line_id").agg(F.count("*").alias("copies")).where("copies > 1")
     copies = _broadcast_if_small(stored_rows(copies, "line-copies"), F.lit(64))
     folded = lines.join(copies, "line_id", "left").select(
-        F.coalesce("copies", F.lit(1)).alias("copies"), match_key(clean_text("line")).alias("folded")
+        (1 / F.coalesce("copies", F.lit(1))).alias("weight"), match_key(clean_text("line")).alias("folded")
     )
-    words = folded.select("copies", F.filter(split_tokens("folded"), lambda w: w != "").alias("words"))
-    pairs = F.transform("words", lambda w, i: F.struct(w.alias("first_word"), F.get("words", i + 1).alias("second_word")))
-    return (
-        words.select("copies", F.explode(pairs).alias("pair"))
-        .where("pair.second_word is not null")
-        .groupBy("pair.first_word", "pair.second_word", "copies")
-        .agg(F.count("*").alias("n"))
-        .groupBy("first_word", "second_word")
-        .agg(F.sum(F.expr("n div copies")).alias("n"))
+    words = folded.select("weight", F.filter(split_tokens("folded"), lambda w: w != "").alias("words"))
+    # The last word has no successor, which makes its pair null.
+    pairs = F.transform("words", lambda w, i: F.concat(w, F.lit(TOKEN_SEPARATOR), F.get("words", i + 1)))
+    counts = (
+        words.select("weight", F.explode(pairs).alias("pair"))
+        .where("pair is not null")
+        .groupBy("pair")
+        # Thirds and the like add up to a little less than a whole number.
+        .agg(F.floor(F.sum("weight") + 0.001).alias("n"))
     )
+    word = lambda at: F.substring_index("pair", TOKEN_SEPARATOR, at)
+    return counts.select(word(1).alias("first_word"), word(-1).alias("second_word"), "n")
 
 
 def log_likelihood(both: Column, first: Column, second: Column, total: Column) -> Column:
@@ -85,4 +88,6 @@ def scored_pairs(counts: DataFrame, min_score: float = MIN_LOG_LIKELIHOOD) -> Da
 def corpus_collocations(spark: SparkSession, base_dir: str) -> DataFrame:
     """Pairs of corpus words that belong together: candidates for entries of several words."""
     counts = pair_counts(corpus_lines(spark, base_dir, "line_id", "line"))
-    return scored_pairs(stored_rows(counts, "word-pairs"))
+    with small_splits(spark):
+        counts = stored_rows(counts, "word-pairs")
+    return scored_pairs(counts)

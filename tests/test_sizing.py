@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from lexispark.operators.sizing import MIN_PARTITIONS_CONF, fits_broadcast, spread
+from lexispark.operators.sizing import MAX_SPLIT_CONF, MIN_PARTITIONS_CONF, fits_broadcast, small_splits, spread
 from lexispark.sources.text_files import relative_paths
 
 
@@ -19,6 +19,27 @@ def test_inputs_are_spread_only_on_request(spark):
         spark.conf.unset(MIN_PARTITIONS_CONF)
 
 
+def test_small_splits_hold_fewer_files_and_end(spark, tmp_path):
+    spark.range(64, numPartitions=32).write.parquet(f"{tmp_path}/t")
+    parts = lambda: spark.read.parquet(f"{tmp_path}/t").rdd.getNumPartitions()
+    usual, setting = parts(), spark.conf.get(MAX_SPLIT_CONF)
+    with small_splits(spark):
+        assert parts() > usual
+    assert (parts(), spark.conf.get(MAX_SPLIT_CONF)) == (usual, setting)
+
+
+def test_smaller_splits_of_the_session_stay(spark):
+    usual = spark.conf.get(MAX_SPLIT_CONF)
+    try:
+        for setting, wanted in (("1m", 1 << 20), ("512kb", 1 << 19), ("1g", 8 << 20), ("4096", 4096)):
+            spark.conf.set(MAX_SPLIT_CONF, setting)
+            with small_splits(spark):
+                assert int(spark.conf.get(MAX_SPLIT_CONF)) == wanted
+            assert spark.conf.get(MAX_SPLIT_CONF) == setting
+    finally:
+        spark.conf.set(MAX_SPLIT_CONF, usual)
+
+
 def test_broadcast_check_uses_the_configured_limit(spark):
     rows = spark.range(100).select(F.lit("x" * 100).alias("term"))
     assert fits_broadcast(rows, F.octet_length("term"))

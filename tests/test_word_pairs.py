@@ -41,3 +41,15 @@ def test_pairs_of_repeated_lines_and_words(spark):
 
 def test_no_lines(spark):
     assert scored_pairs(pair_counts(spark.createDataFrame([], "line_id long, line string"))).collect() == []
+
+
+def test_copies_in_any_number_count_once(spark):
+    rows = [(i, "red wine") for i in range(1, 8) for _ in range(i)] + [(None, "red wine")] * 2 + [(9, None)] * 3
+    counts = pair_counts(spark.createDataFrame(rows, "line_id long, line string"))
+    assert [tuple(r) for r in counts.collect()] == [("red", "wine", 9)]
+
+
+def test_pairs_are_shuffled_once(spark, capsys):
+    lines = spark.createDataFrame([(1, "red wine")], "line_id long, line string")
+    pair_counts(lines).explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
