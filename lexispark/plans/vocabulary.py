lexicon_candidate_polarity: group tokens in small parts of the table, without stop words

Symptom: tasks that group the tokens of each line filled their memory and spilled to disk.
Evidence: 3 million lines, 6 tasks in 4 GB: 777 MB spilled, all in the stage that reads the lines and sorts every token of its part by line.
Fix: that stage reads the lines in parts of 8 MB, and tokens that are neither candidates nor Positive or Negative are dropped before they are grouped.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 912 -> 721 s, shuffle 1.81 -> 1.81 GB, spill 1.99 -> 0.00 GB, read 0.71 -> 0.71 GB, longest task 56 -> 11 s, peak JVM execution memory of a task 67 -> 67 MB; at 6 GB of input CPU 3698 -> 3108 s, shuffle 10.85 -> 10.84 GB, spill 14.47 -> 0.00 GB, read 4.19 -> 4.19 GB, longest task 65 -> 9 s, peak JVM execution memory of a task 67 -> 67 MB; with hot keys, at 1 GB of input CPU 744 -> 713 s, shuffle 1.81 -> 1.81 GB, spill 1.85 -> 0.00 GB, read 0.71 -> 0.71 GB, longest task 44 -> 8 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lexispark.functions.text import clean_text, match_key, split_tokens_of
 from lexispark.operators.matching import first_match_winners, keyed_entries, lexicon_fits_broadcast
-from lexispark.operators.sizing import fits_broadcast
+from lexispark.operators.sizing import fits_broadcast, small_splits
 from lexispark.operators.tokens import token_keys, tokenize
 from lexispark.plans.corpus_counts import SENTIMENT, with_collection
 from lexispark.plans.inputs import corpus_lines, load_lexicon
@@ -123,7 +123,9 @@ def candidate_polarity_of(keys: DataFrame, lexicon: Lexicon) -> DataFrame:
     if lexicon_fits_broadcast(lexicon):
         winners = F.broadcast(winners)
     unlisted = F.when(F.col("label").isNull() & (F.col("key") != ""), F.col("key"))
-    per_line = keys.join(winners, "key", "left").groupBy("line_id").agg(
+    # Tasks hold all tokens that they group, so those that tell nothing, such as stop words, go first.
+    telling = keys.join(winners, "key", "left").where(unlisted.isNotNull() | F.col("label").isin("Positive", "Negative"))
+    per_line = telling.groupBy("line_id").agg(
         F.collect_set(unlisted).alias("words"),
         F.coalesce(F.bool_or(F.col("label") == "Positive"), F.lit(False)).alias("positive"),
         F.coalesce(F.bool_or(F.col("label") == "Negative"), F.lit(False)).alias("negative"),
@@ -133,7 +135,8 @@ def candidate_polarity_of(keys: DataFrame, lexicon: Lexicon) -> DataFrame:
     counts = per_line.select(words, "positive", "negative").groupBy("word").agg(
         F.count("*").alias("lines"), F.count_if("positive").alias("positive_lines"), F.count_if("negative").alias("negative_lines")
     )
-    counts = stored_rows(counts, "word-lines")
+    with small_splits(counts.sparkSession):
+        counts = stored_rows(counts, "word-lines")
     totals = counts.where("word = ''").select(F.col("positive_lines").alias("p"), F.col("negative_lines").alias("n"))
     polarity = (F.col("positive_lines") + 0.5) * (F.col("n") + 0.5) / ((F.col("negative_lines") + 0.5) * (F.col("p") + 0.5))
     # One row of totals.
