@@ -10,7 +10,7 @@ import time
 import pytest
 
 from lexispark.plans.corpus_counts import corpus_label_counts
-from lexispark.sources.tables import lexicon_from_lists
+from lexispark.sources.tables import lexicon_from_lists, lexicon_from_tables
 from lexispark.streaming import counts as sc
 
 TOPICS = {"economic": ["tax", "market"], "politic": ["vote", "law"], "social": ["school"]}
@@ -171,3 +171,16 @@ def test_feed_table_is_rewritten_after_many_batches(spark, tmp_path, monkeypatch
     sc.run_feed_table(sc.read_feed(spark, feed, posts.schema, files_per_batch=1), table, ckpt).awaitTermination()
     assert sorted(r.post_id for r in sc.read_feed_table(spark, table, posts.schema).collect()) == list(range(30))
     assert len(sc.VersionedTable(spark, table, posts.schema).commits()) <= 4
+
+
+def test_upserts_put_the_word_lists_together_once(spark, tmp_path, monkeypatch):
+    spark.createDataFrame([("t.txt", "topics", "economic", 1)], "list_file string, lexicon string, label string, priority long").write.parquet(f"{tmp_path}/lists")
+    spark.createDataFrame([("t.txt", 1, "tax")], "list_file string, entry_no long, entry string").write.parquet(f"{tmp_path}/entries")
+    lexicon = lexicon_from_tables(*(spark.read.parquet(f"{tmp_path}/{name}") for name in ("lists", "entries")))
+    deliver(spark, [("/a", "tax")], LINE_SCHEMA, f"{tmp_path}/feed")
+    used, tally = [], sc.tally
+    monkeypatch.setattr(sc, "tally", lambda keys, lists, *rest: used.append(lists.entries) or tally(keys, lists, *rest))
+    keys = sc.line_keys(sc.read_feed(spark, f"{tmp_path}/feed", spark.createDataFrame([], LINE_SCHEMA).schema), ["file_path"])
+    sc.run_upserts(keys, lexicon, "first", f"{tmp_path}/table", f"{tmp_path}/ckpt", ["file_path"]).awaitTermination()
+    assert not [f for f in used[0].inputFiles() if str(tmp_path) in f]
+    assert as_dict(sc.read_upserted(spark, f"{tmp_path}/table", COUNT_SCHEMA), ("file_path", "label")) == {("/a", "economic"): 1}
